@@ -22,10 +22,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from authorlens.defaults import CATEGORY_COLUMNS, FEATURE_TABLE_COLUMNS, LANGUAGE_COLUMN
+from authorlens.defaults import CATEGORY_COLUMNS, COMMIT_ROW_CAP, FEATURE_TABLE_COLUMNS, LANGUAGE_COLUMN
 from authorlens.functions.categories import category_column
 
 
@@ -168,3 +168,126 @@ AUTHOR_FEATURES_NULL_SAFE_SQL = _features_sql(
 # The same over the commit rows loaded before 2026-01-01 UTC.
 AUTHOR_FEATURES_AS_OF_SQL = _features_sql(
     "(SELECT * FROM repo_commits WHERE loaded_at < TIMESTAMPTZ '2026-01-01 00:00:00+00')")
+
+
+def dropped_authors_report(commits: DataFrame, languages: DataFrame) -> DataFrame:
+    """Authors of commit rows who get no feature row, with the reason.
+
+    ``no_matching_repository`` when none of their rows pairs with a language
+    row; otherwise ``no_language_category`` (every paired row has a NULL
+    language).
+    """
+    totals = (commits.filter(F.col("Author").isNotNull()).groupBy(F.col("Author").alias("name"))
+              .agg(F.count(F.lit(1)).cast("bigint").alias("commit_rows"),
+                   F.sum(F.coalesce(F.col("Commit"), F.lit(0))).cast("bigint").alias("commits")))
+    parts = commits_per_author_repo(commits)
+    repo_langs = language_rows_per_repo(languages)
+    paired = (parts.join(repo_langs, parts["repo"] == repo_langs["repo_name"])
+              .groupBy("author").agg(F.sum(F.col("n_all") - F.col("n_null")).alias("categorised")))
+    joined = totals.join(paired, totals["name"] == paired["author"], "left")
+    reason = (F.when(F.col("categorised").isNull(), "no_matching_repository")
+              .when(F.col("categorised") == 0, "no_language_category"))
+    return (joined.select(F.col("name").alias("author"), reason.alias("reason"), "commit_rows", "commits")
+            .filter(F.col("reason").isNotNull()))
+
+
+def _before(c: Column, value) -> Column:
+    """``c`` sorts strictly before ``value`` in ascending order, NULLs first."""
+    if value is None:
+        return F.lit(False)
+    return c.isNull() | (c < F.lit(value))
+
+
+def _same(c: Column, value) -> Column:
+    return c.isNull() if value is None else (c == F.lit(value))
+
+
+def _boundary(counts: DataFrame, order: list[str], n: int, partitions: int):
+    """Row of ``counts`` (ordered by ``order``, NULLs first) where the running
+    ``cnt`` first reaches ``n``, and the count of rows before it.
+
+    The counts are range-partitioned in order; partition totals (one number
+    per partition) locate the partition holding the boundary, and only that
+    partition is scanned with a running sum.
+    """
+    spec = [F.col(c).asc_nulls_first() for c in order]
+    ranged = counts.repartitionByRange(partitions, *spec).withColumn("_pid", F.spark_partition_id())
+    totals = sorted((r["_pid"], int(r["t"])) for r in
+                    ranged.groupBy("_pid").agg(F.sum("cnt").alias("t")).collect())
+    offset = 0
+    for pid, t in totals:
+        if offset + t >= n:
+            w = Window.orderBy(*spec).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            row = (ranged.filter(F.col("_pid") == pid)
+                   .withColumn("_run", F.sum("cnt").over(w) + F.lit(offset))
+                   .filter(F.col("_run") >= n).orderBy(*spec).limit(1).first())
+            return row, int(row["_run"]) - int(row["cnt"])
+        offset += t
+    return None, offset
+
+
+def cap_commit_rows(commits: DataFrame, n: int = COMMIT_ROW_CAP, partitions: int | None = None) -> DataFrame:
+    """The first ``n`` commit rows ordered by repo, Author, Commit (NULLs first).
+
+    Rows equal in those three columns are interchangeable for the features,
+    so the cut is found level by level (repository, then author within it,
+    then commit value within that) from row counts, never by sorting the
+    rows. The boundary group contributes exactly the rows needed, rebuilt
+    from its key. With ``n`` or fewer rows the input is returned unchanged.
+    """
+    spark = commits.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = commits.select("Commit", "Author", "repo")
+    level1 = rows.groupBy("repo").agg(F.count(F.lit(1)).alias("cnt"))
+    b1, before1 = _boundary(level1, ["repo"], n, parts)
+    if b1 is None:
+        return rows
+    repo = b1["repo"]
+    in_repo = rows.filter(_same(F.col("repo"), repo))
+    b2, before2 = _boundary(in_repo.groupBy("Author").agg(F.count(F.lit(1)).alias("cnt")),
+                            ["Author"], n - before1, parts)
+    author = b2["Author"]
+    in_author = in_repo.filter(_same(F.col("Author"), author))
+    b3, before3 = _boundary(in_author.groupBy("Commit").agg(F.count(F.lit(1)).alias("cnt")),
+                            ["Commit"], n - before1 - before2, parts)
+    commit = b3["Commit"]
+    take = n - before1 - before2 - before3
+    r, a, c = F.col("repo"), F.col("Author"), F.col("Commit")
+    head = rows.filter(_before(r, repo)
+                       | (_same(r, repo) & _before(a, author))
+                       | (_same(r, repo) & _same(a, author) & _before(c, commit)))
+    boundary = spark.range(take).select(F.lit(commit).cast("bigint").alias("Commit"),
+                                        F.lit(author).cast("string").alias("Author"),
+                                        F.lit(repo).cast("string").alias("repo"))
+    return head.unionByName(boundary)
+
+
+def author_features_capped(commits: DataFrame, languages: DataFrame, n: int = COMMIT_ROW_CAP) -> DataFrame:
+    """Author features from the first ``n`` commit rows in repository order."""
+    return author_features(cap_commit_rows(commits, n), languages)
+
+
+def capped_features_sql(n: int = COMMIT_ROW_CAP) -> str:
+    """Features from the first ``n`` commit rows in (repo, Author, Commit) order."""
+    return _features_sql(
+        "(SELECT * FROM repo_commits ORDER BY repo ASC NULLS FIRST, Author ASC NULLS FIRST, "
+        f"\"Commit\" ASC NULLS FIRST LIMIT {int(n)})")
+
+
+# Features from the first 10,000,000 commit rows in (repo, Author, Commit) order.
+AUTHOR_FEATURES_CAPPED_SQL = capped_features_sql()
+
+# Commit authors without a feature row, and why.
+DROPPED_AUTHORS_REPORT_SQL = f"""
+WITH lang AS (SELECT repo_name, {CATEGORY_CASE_SQL} AS category FROM repo_languages),
+pairs AS (SELECT c.Author, count(*) AS pairs, count(l.category) AS categorised
+          FROM repo_commits c JOIN lang l ON c.repo = l.repo_name
+          WHERE c.Author IS NOT NULL GROUP BY c.Author),
+totals AS (SELECT Author, count(*) AS commit_rows, coalesce(sum("Commit"), 0) AS commits
+           FROM repo_commits WHERE Author IS NOT NULL GROUP BY Author)
+SELECT t.Author AS author,
+  CASE WHEN p.Author IS NULL THEN 'no_matching_repository' ELSE 'no_language_category' END AS reason,
+  CAST(t.commit_rows AS BIGINT) AS commit_rows, CAST(t.commits AS BIGINT) AS commits
+FROM totals t LEFT JOIN pairs p USING (Author)
+WHERE p.Author IS NULL OR p.categorised = 0
+"""

@@ -16,3 +16,23 @@ from conftest import assert_matches_sql
 ])
 def test_feature_builds_match_sql(spark, sf_dir, job, sql):
     assert_matches_sql(job(spark, sf_dir), sf_dir, sql)
+
+
+def test_dropped_authors_match_sql(spark, sf_dir):
+    assert_matches_sql(jobs.run_dropped_authors_report(spark, sf_dir), sf_dir, feat.DROPPED_AUTHORS_REPORT_SQL)
+
+
+@pytest.mark.parametrize("n", [1, 777, 20_000, 10_000_000])
+def test_capped_features_match_sql(spark, sf_dir, n):
+    assert_matches_sql(jobs.run_author_features_capped(spark, sf_dir, n), sf_dir, feat.capped_features_sql(n))
+
+
+def test_capped_features_on_odd_rows(spark, data_root):
+    odd = f"{data_root}/odd"
+    assert_matches_sql(jobs.run_author_features_capped(spark, odd, 5000), odd, feat.capped_features_sql(5000))
+
+
+def test_null_safe_features_on_odd_rows(spark, data_root):
+    odd = f"{data_root}/odd"
+    assert_matches_sql(jobs.run_author_features_null_safe(spark, odd), odd, feat.AUTHOR_FEATURES_NULL_SAFE_SQL)
+    assert_matches_sql(jobs.run_author_features(spark, odd), odd, feat.AUTHOR_FEATURES_SQL)
