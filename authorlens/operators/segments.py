@@ -263,3 +263,25 @@ SELECT * FROM (
          WHEN NOT coalesce({_SALARY_OK_SQL}, false) THEN 'salary' END AS problem
   FROM labelled_authors) WHERE problem IS NOT NULL
 """
+
+
+def cluster_feature_profiles(rows: DataFrame, cluster_col: str = "cluster",
+                             features=MODEL_FEATURES) -> DataFrame:
+    """Per non-null cluster: distinct authors, rows, and each feature's mean to one decimal.
+
+    The clustering step's profile report. Per (cluster, author) partial sums
+    come first, so a cluster holding most rows still aggregates map-side.
+    """
+    per_author = (rows.filter(F.col(cluster_col).isNotNull())
+                  .groupBy(F.col(cluster_col).alias("cluster"), "author")
+                  .agg(F.count(F.lit(1)).alias("rows"),
+                       *[F.sum(c).alias(f"s_{c}") for c in features],
+                       *[F.count(c).alias(f"n_{c}") for c in features]))
+    grouped = per_author.groupBy("cluster").agg(
+        F.count("author").cast("bigint").alias("authors"),
+        F.sum("rows").cast("bigint").alias("row_count"),
+        *[F.sum(f"s_{c}").alias(f"s_{c}") for c in features],
+        *[F.sum(f"n_{c}").alias(f"n_{c}") for c in features])
+    return grouped.select(
+        F.col("cluster").cast("int").alias("cluster"), "authors", "row_count",
+        *[round_half_even(safe_mean(F.col(f"s_{c}"), F.col(f"n_{c}"))).alias(c) for c in features])

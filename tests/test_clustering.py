@@ -119,3 +119,25 @@ def test_segmentation_repeats_across_input_partitioning(spark, sf_dir, parts):
     other = cl.segment_rows(kept.repartition(parts)).labelled
     cols = ["author", "repo_count", "commits", "languages", "cluster"]
     assert base.select(*cols).exceptAll(other.select(*cols)).count() == 0
+
+
+def test_classifier_accuracy_and_targets(spark, sf_dir, scratch_dir):
+    from authorlens.operators.classifier import train_and_predict
+    from authorlens.sources.tables import read_labelled
+
+    labelled = read_labelled(spark, sf_dir)
+    result = train_and_predict(labelled, read_feature_rows(spark, sf_dir))
+    assert result.accuracy >= 0.75
+    preds = result.predictions
+    assert preds.join(labelled, "author", "left_semi").count() == 0
+    assert preds.select("author").distinct().count() == preds.count()
+    assert {r["cluster"] for r in preds.select("cluster").distinct().collect()} <= {1, 2, 3, 4}
+    recalls = [r for r in result.report.collect() if r["metric"] == "recall"]
+    assert {r["cluster"] for r in recalls} <= {1, 2, 3, 4}
+
+
+def test_stability_base_agrees_with_itself(spark, sf_dir):
+    rows = {r["variant"]: r for r in jobs.run_segment_stability(spark, sf_dir, seeds=(43,),
+                                                                 partition_factors=()).collect()}
+    assert rows["base"]["changed_rows"] == 0 and rows["base"]["agreement"] == 1.0
+    assert 0.0 <= rows["seed_43"]["agreement"] <= 1.0
