@@ -3,8 +3,10 @@
 Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``) and
 quantiles use Greenwald-Khanna summaries (``percentile_approx``). Both merge
 map-side, so a repository with a tenth of all rows costs one sketch per task.
-The relative standard error is set to 1%, so every estimate falls inside a
-5% + 2 error band with a wide margin.
+The relative standard error is 1% (about 13 KB of registers per group), so
+the 5% + 2 error band is five standard errors wide. At 2% the largest
+months already reach 3.7% error at a tenth of a unit of scale, and
+cardinalities grow with the data.
 """
 
 from __future__ import annotations

@@ -238,6 +238,8 @@ def cap_commit_rows(commits: DataFrame, n: int = COMMIT_ROW_CAP, partitions: int
     spark = commits.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = commits.select("Commit", "Author", "repo")
+    if rows.count() <= n:
+        return rows
     level1 = rows.groupBy("repo").agg(F.count(F.lit(1)).alias("cnt"))
     b1, before1 = _boundary(level1, ["repo"], n, parts)
     if b1 is None:

@@ -108,9 +108,9 @@ def language_cooccurrence(languages: DataFrame, categories=CATEGORY_COLUMNS) ->
     their category pairs. The work is one aggregation per repository plus
     constant work per mask; no self-join and no per-repository pair rows.
     """
-    index = {c: i for i, c in enumerate(categories)}
+    ordered = sorted(categories)
     bit = None
-    for c, i in index.items():
+    for i, c in enumerate(ordered):
         cond = F.col("category") == F.lit(c)
         bit = F.when(cond, F.lit(1 << i)) if bit is None else bit.when(cond, F.lit(1 << i))
     lang = (categorised_languages(languages)
@@ -118,14 +118,14 @@ def language_cooccurrence(languages: DataFrame, categories=CATEGORY_COLUMNS) ->
             .select("repo_name", bit.alias("bit")))
     masks = lang.groupBy("repo_name").agg(F.bit_or("bit").alias("mask"))
     per_mask = masks.groupBy("mask").agg(F.count(F.lit(1)).alias("repos"))
-    ordered = sorted(categories)
-    pairs = []
-    for i, a in enumerate(ordered):
-        for b in ordered[i + 1:]:
-            both = (1 << index[a]) | (1 << index[b])
-            pairs.append(F.when((F.col("mask").bitwiseAND(F.lit(both))) == F.lit(both),
-                                F.struct(F.lit(a).alias("category_a"), F.lit(b).alias("category_b"))))
-    expanded = per_mask.select("repos", F.explode(F.array(*pairs)).alias("p")).filter(F.col("p").isNotNull())
+    names = "array(" + ", ".join(f"'{c}'" for c in ordered) + ")"
+    last = len(ordered) - 1
+    pairs = F.expr(
+        f"flatten(transform(filter(sequence(0, {last}), a -> (mask & shiftleft(1, a)) != 0), "
+        f"a -> transform(filter(sequence(0, {last}), b -> b > a AND (mask & shiftleft(1, b)) != 0), "
+        f"b -> named_struct('category_a', element_at({names}, a + 1), "
+        f"'category_b', element_at({names}, b + 1)))))")
+    expanded = per_mask.select("repos", F.explode(pairs).alias("p"))
     return (expanded.groupBy(F.col("p.category_a").alias("category_a"), F.col("p.category_b").alias("category_b"))
             .agg(F.sum("repos").cast("bigint").alias("repos")))
 
