@@ -24,7 +24,9 @@ def latest_features_per_author(feature_rows: DataFrame) -> DataFrame:
     """Each author's row from the latest ingest run.
 
     Ties on ``loaded_at`` go to the greater ``commits``, then ``repo_count``
-    (NULLs last). Rows still tied are verbatim repeats.
+    (NULLs last). Rows still tied should be verbatim repeats; if they are not,
+    the remaining columns ascending (NULL first) decide, so the pick is
+    deterministic.
     """
     rest = [c for c in FEATURE_ROW_COLUMNS if c != "author"]
     key = F.struct(
@@ -160,10 +162,12 @@ _ALL_COLUMNS_SQL = ", ".join(FEATURE_ROW_COLUMNS)
 _FEATURES_PRESENT_SQL = " AND ".join(f"{c} IS NOT NULL" for c in MODEL_FEATURES)
 
 # Each author's row from the latest ingest run.
+_REST_ORDER_SQL = ", ".join(f"{c} ASC NULLS FIRST" for c in FEATURE_ROW_COLUMNS if c != "author")
+
 LATEST_FEATURES_PER_AUTHOR_SQL = f"""
 SELECT {_ALL_COLUMNS_SQL} FROM (
   SELECT *, row_number() OVER (PARTITION BY author
-    ORDER BY loaded_at DESC, commits DESC NULLS LAST, repo_count DESC NULLS LAST) AS rn
+    ORDER BY loaded_at DESC, commits DESC NULLS LAST, repo_count DESC NULLS LAST, {_REST_ORDER_SQL}) AS rn
   FROM feature_rows) WHERE rn = 1
 """
 

@@ -100,11 +100,11 @@ def rank_in_segment(labelled: DataFrame, partitions: int | None = None) -> DataF
     partition's starting offset, and a window inside each partition finishes
     the running count. Rows then take their rank by joining the histogram.
     """
-    best = best_row_per_author(labelled).alias("best")
+    best = best_row_per_author(labelled)
     spark = labelled.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = ["Cluster_Name", "commits", "repo_count"]
-    hist = best_row_per_author(labelled).groupBy(*keys).agg(F.count(F.lit(1)).alias("k"))
+    hist = best.groupBy(*keys).agg(F.count(F.lit(1)).alias("k"))
     order = [F.col("Cluster_Name").asc_nulls_first()] + _rank_order()
     ranged = hist.repartitionByRange(parts, *order).withColumn("pid", F.spark_partition_id())
     totals = ranged.groupBy("pid", "Cluster_Name").agg(F.sum("k").alias("t"))
@@ -285,3 +285,56 @@ def cluster_feature_profiles(rows: DataFrame, cluster_col: str = "cluster",
     return grouped.select(
         F.col("cluster").cast("int").alias("cluster"), "authors", "row_count",
         *[round_half_even(safe_mean(F.col(f"s_{c}"), F.col(f"n_{c}"))).alias(c) for c in features])
+
+
+def segment_language_mix(labelled: DataFrame, feature_rows: DataFrame, categories=None) -> DataFrame:
+    """Per segment and language category: authors using it, commits and share of the segment's commits.
+
+    Each labelled author counts once, in the segment of their best labelled
+    row, with the category commits of their latest feature row (ties on
+    ``loaded_at`` by commits, then repositories). The reduction is two
+    aggregations per author followed by one per (segment, category): no
+    window and no pair rows.
+    """
+    from authorlens.defaults import CATEGORY_COLUMNS
+    from authorlens.operators.feature_table import latest_features_per_author
+    from authorlens.operators.language_reports import long_category_commits
+
+    cats = tuple(categories or CATEGORY_COLUMNS)
+    best = best_row_per_author(labelled).select("author", "Cluster_Name")
+    latest = latest_features_per_author(feature_rows).select("author", *cats).na.fill(0, list(cats))
+    joined = best.join(latest, "author")
+    long = long_category_commits(joined.select("author", *cats), cats)
+    with_segment = long.join(best, "author")
+    per_cat = with_segment.groupBy("Cluster_Name", "category").agg(
+        F.count(F.lit(1)).cast("bigint").alias("authors"),
+        F.sum("commits").cast("bigint").alias("commits"))
+    totals = per_cat.groupBy("Cluster_Name").agg(F.sum("commits").alias("_total"))
+    return (per_cat.join(totals, "Cluster_Name")
+            .select("Cluster_Name", "category", "authors", "commits",
+                    (F.col("commits") / F.col("_total")).cast("double").alias("share")))
+
+
+def _latest_sql() -> str:
+    from authorlens.operators.feature_table import LATEST_FEATURES_PER_AUTHOR_SQL
+    return LATEST_FEATURES_PER_AUTHOR_SQL
+
+
+def _segment_mix_sql() -> str:
+    from authorlens.defaults import CATEGORY_COLUMNS
+
+    long = " UNION ALL ".join(
+        f"SELECT b.Cluster_Name, '{c}' AS category, coalesce(f.{c}, 0) AS commits "
+        f"FROM best b JOIN latest f USING (author)" for c in CATEGORY_COLUMNS)
+    return f"""
+WITH best AS ({_BEST_ROW_SQL}), latest AS ({_latest_sql()}),
+long AS ({long}),
+per AS (SELECT Cluster_Name, category, CAST(count(*) AS BIGINT) AS authors, CAST(sum(commits) AS BIGINT) AS commits
+        FROM long WHERE commits > 0 GROUP BY 1, 2)
+SELECT Cluster_Name, category, authors, commits, commits / sum(commits) OVER (PARTITION BY Cluster_Name) AS share
+FROM per
+"""
+
+
+# Language mix of each segment over labelled authors' latest feature rows.
+SEGMENT_LANGUAGE_MIX_SQL = _segment_mix_sql()

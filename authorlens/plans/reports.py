@@ -258,3 +258,8 @@ def run_check_labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_relabel_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names and repeatable placeholder salaries re-derived from cluster ids."""
     return sg.relabel_segments(_labelled(spark, data_dir))
+
+
+def run_segment_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors, commits and commit share per segment and language category."""
+    return sg.segment_language_mix(_labelled(spark, data_dir), read_feature_rows(spark, data_dir))
