@@ -293,3 +293,52 @@ SELECT t.Author AS author,
 FROM totals t LEFT JOIN pairs p USING (Author)
 WHERE p.Author IS NULL OR p.categorised = 0
 """
+
+
+# --- The explicit form: materialised pairs, totals, pivot, join, rename -----
+# The fused build above never materialises the commit x language pairs. The
+# explicit form below does, step by step, as the original extraction did. It
+# serves as an independent check of the fused build on small inputs and as a
+# reference for the rules, not as a production path: its join fans out with
+# the number of language rows per repository.
+
+def pair_rows(commits: DataFrame, languages: DataFrame, null_safe: bool = False) -> DataFrame:
+    """Every commit row paired with every language row of its repository."""
+    lang = languages.select("repo_name", "Language", category_column("Language").alias("category"))
+    c = commits.select("Commit", "Author", F.col("repo").alias("_repo"))
+    cond = c["_repo"].eqNullSafe(lang["repo_name"]) if null_safe else c["_repo"] == lang["repo_name"]
+    return c.join(lang, cond).select("Commit", "Author", F.col("_repo").alias("repo"), "Language", "category")
+
+
+def author_totals(pairs: DataFrame) -> DataFrame:
+    """Per author: distinct repositories, summed commits, distinct categories."""
+    return (pairs.filter(F.col("Author").isNotNull()).groupBy("Author")
+            .agg(F.countDistinct("repo").alias("repo_name"),
+                 F.coalesce(F.sum("Commit"), F.lit(0)).alias("Commit"),
+                 F.countDistinct("category").alias("language_category")))
+
+
+def language_pivot(pairs: DataFrame, categories=CATEGORY_COLUMNS) -> DataFrame:
+    """Summed commits per author and category, one column per category, gaps 0."""
+    rows = pairs.filter(F.col("Author").isNotNull() & F.col("category").isNotNull())
+    return (rows.groupBy("Author").pivot("category", list(categories)).agg(F.sum("Commit"))
+            .na.fill(0, list(categories)))
+
+
+def rename_features(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
+    """Rename raw build columns to feature-table names; absent names are ignored."""
+    from authorlens.defaults import FEATURE_RENAMES
+    mapping = FEATURE_RENAMES if mapping is None else mapping
+    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
+
+
+def author_features_explicit(commits: DataFrame, languages: DataFrame, null_safe: bool = False) -> DataFrame:
+    """Totals joined to the pivot on author, renamed: equal to ``author_features``."""
+    pairs = pair_rows(commits, languages, null_safe)
+    totals = author_totals(pairs)
+    pivot = language_pivot(pairs).withColumnRenamed("Author", "_pivot_author")
+    joined = totals.join(pivot, totals["Author"] == pivot["_pivot_author"]).drop("_pivot_author")
+    renamed = rename_features(joined, {"Author": "author", "repo_name": "repo_count", "Commit": "commits",
+                                       "language_category": "languages"})
+    return renamed.select(*[F.col(c).cast("string" if c == "author" else "bigint").alias(c)
+                            for c in FEATURE_TABLE_COLUMNS])

@@ -112,3 +112,20 @@ def _join(base: str, name: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, name) if "://" not in base else base.rstrip("/") + "/" + name
+
+
+def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
+    """Create a catalog database unless it exists; other errors surface."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{where}")
+
+
+def ensure_table(spark: SparkSession, path: str, schema) -> bool:
+    """Create an empty Parquet table with ``schema`` at ``path`` unless one exists.
+
+    Returns True when the table was created.
+    """
+    if table_exists(spark, path):
+        return False
+    spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+    return True

@@ -36,3 +36,29 @@ def test_null_safe_features_on_odd_rows(spark, data_root):
     odd = f"{data_root}/odd"
     assert_matches_sql(jobs.run_author_features_null_safe(spark, odd), odd, feat.AUTHOR_FEATURES_NULL_SAFE_SQL)
     assert_matches_sql(jobs.run_author_features(spark, odd), odd, feat.AUTHOR_FEATURES_SQL)
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_fused_build_equals_explicit_join_and_pivot(spark, data_root, null_safe):
+    from authorlens.sources.tables import read_commits, read_languages
+
+    odd = f"{data_root}/odd"
+    commits, languages = read_commits(spark, odd), read_languages(spark, odd)
+    fused = feat.author_features(commits, languages, null_safe)
+    explicit = feat.author_features_explicit(commits, languages, null_safe)
+    assert fused.exceptAll(explicit).count() == 0 and explicit.exceptAll(fused).count() == 0
+
+
+def test_rename_features_ignores_absent_names(spark):
+    df = spark.createDataFrame([("a", 1, 2)], "Author string, `C#` long, Commit long")
+    assert feat.rename_features(df).columns == ["author", "csharp", "commits"]
+
+
+def test_ensure_table_creates_once(spark, scratch_dir):
+    from authorlens.sources import sinks
+    from authorlens.sources.tables import FEATURES_SCHEMA
+
+    path = f"{scratch_dir}/features"
+    assert sinks.ensure_table(spark, path, FEATURES_SCHEMA) is True
+    assert sinks.ensure_table(spark, path, FEATURES_SCHEMA) is False
+    assert spark.read.parquet(path).count() == 0
