@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from authorlens.functions.text import is_blank, is_padded
+from authorlens.sources.sinks import reliable_checkpoint
 
 COMMIT_COLUMNS = ("Commit", "Author", "repo", "committed_month", "loaded_at")
 
@@ -56,7 +57,8 @@ def top_repos_by_authors(commits: DataFrame, n: int = 100) -> DataFrame:
     repositories. Ranks are computed over the kept rows' distinct counts,
     of which there are at most ``n``.
     """
-    counts = repo_author_counts(commits)
+    # Read twice (cut value, then the kept rows): checkpoint the per-repo counts once.
+    counts = reliable_checkpoint(repo_author_counts(commits))
     top = counts.select("authors").orderBy(F.desc("authors")).limit(n).collect()
     if not top:
         return counts.select("repo", "authors", "commits", F.lit(1).alias("rank")).limit(0)
