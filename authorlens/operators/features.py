@@ -25,7 +25,13 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from authorlens.defaults import CATEGORY_COLUMNS, COMMIT_ROW_CAP, FEATURE_TABLE_COLUMNS, LANGUAGE_COLUMN
+from authorlens.defaults import (
+    CATEGORY_COLUMNS,
+    COMMIT_ROW_CAP,
+    FEATURE_RENAMES,
+    FEATURE_TABLE_COLUMNS,
+    LANGUAGE_COLUMN,
+)
 from authorlens.functions.categories import category_column
 
 
@@ -327,7 +333,6 @@ def language_pivot(pairs: DataFrame, categories=CATEGORY_COLUMNS) -> DataFrame:
 
 def rename_features(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
     """Rename raw build columns to feature-table names; absent names are ignored."""
-    from authorlens.defaults import FEATURE_RENAMES
     mapping = FEATURE_RENAMES if mapping is None else mapping
     return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
 

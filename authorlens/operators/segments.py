@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from authorlens.defaults import (
+    CATEGORY_COLUMNS,
     FALLBACK_SALARY,
     FALLBACK_SEGMENT,
     HIDDEN_SEGMENTS,
@@ -28,6 +29,8 @@ from authorlens.defaults import (
     SEGMENT_NAMES,
 )
 from authorlens.functions.segments import placeholder_salary, round_half_even, salary_rule_ok, segment_name
+from authorlens.operators.feature_table import LATEST_FEATURES_PER_AUTHOR_SQL, latest_features_per_author
+from authorlens.operators.language_reports import long_category_commits
 from authorlens.sources.tables import LABELLED_COLUMNS
 
 
@@ -296,10 +299,6 @@ def segment_language_mix(labelled: DataFrame, feature_rows: DataFrame, categorie
     aggregations per author followed by one per (segment, category): no
     window and no pair rows.
     """
-    from authorlens.defaults import CATEGORY_COLUMNS
-    from authorlens.operators.feature_table import latest_features_per_author
-    from authorlens.operators.language_reports import long_category_commits
-
     cats = tuple(categories or CATEGORY_COLUMNS)
     best = best_row_per_author(labelled).select("author", "Cluster_Name")
     latest = latest_features_per_author(feature_rows).select("author", *cats).na.fill(0, list(cats))
@@ -315,19 +314,12 @@ def segment_language_mix(labelled: DataFrame, feature_rows: DataFrame, categorie
                     (F.col("commits") / F.col("_total")).cast("double").alias("share")))
 
 
-def _latest_sql() -> str:
-    from authorlens.operators.feature_table import LATEST_FEATURES_PER_AUTHOR_SQL
-    return LATEST_FEATURES_PER_AUTHOR_SQL
-
-
 def _segment_mix_sql() -> str:
-    from authorlens.defaults import CATEGORY_COLUMNS
-
     long = " UNION ALL ".join(
         f"SELECT b.Cluster_Name, '{c}' AS category, coalesce(f.{c}, 0) AS commits "
         f"FROM best b JOIN latest f USING (author)" for c in CATEGORY_COLUMNS)
     return f"""
-WITH best AS ({_BEST_ROW_SQL}), latest AS ({_latest_sql()}),
+WITH best AS ({_BEST_ROW_SQL}), latest AS ({LATEST_FEATURES_PER_AUTHOR_SQL}),
 long AS ({long}),
 per AS (SELECT Cluster_Name, category, CAST(count(*) AS BIGINT) AS authors, CAST(sum(commits) AS BIGINT) AS commits
         FROM long WHERE commits > 0 GROUP BY 1, 2)

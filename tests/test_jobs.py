@@ -119,3 +119,11 @@ def test_validate_passes_complete_rows(spark, sf_dir, scratch_dir, tmp_path):
     out = run_validate_feature_rows(spark, src, scratch_dir)
     assert out.columns == list(FEATURE_TABLE_COLUMNS)
     assert out.count() == complete.count()
+
+
+def test_cli_refresh_writes_all_tables(spark, small_dir, scratch_dir):
+    from authorlens.plans.cli import main
+
+    assert main(["refresh", "--data-dir", small_dir, "--database-dir", scratch_dir]) == 0
+    for table in ("feature_rows", "holdout", "labelled_authors", "leaderboard"):
+        assert os.path.isdir(os.path.join(scratch_dir, table))
