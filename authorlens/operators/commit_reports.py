@@ -333,3 +333,40 @@ DEDUPE_COMMIT_ROWS_SQL = """
 SELECT "Commit", Author, repo, committed_month, loaded_at, CAST(count(*) AS BIGINT) AS copies
 FROM repo_commits GROUP BY ALL
 """
+
+_WS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
+
+
+def _quality_sql() -> str:
+    def blank(c):
+        return f"({c} IS NOT NULL AND regexp_full_match({c}, '{_WS}*'))"
+
+    def padded(c):
+        return (f"({c} IS NOT NULL AND NOT regexp_full_match({c}, '{_WS}*') "
+                f"AND regexp_matches({c}, '^{_WS}|{_WS}$'))")
+
+    commit_checks = [
+        ("rows", "true"), ("null_Commit", '"Commit" IS NULL'), ("null_Author", "Author IS NULL"),
+        ("null_repo", "repo IS NULL"), ("null_committed_month", "committed_month IS NULL"),
+        ("blank_Author", blank("Author")), ("blank_repo", blank("repo")),
+        ("padded_Author", padded("Author")), ("padded_repo", padded("repo")),
+    ]
+    language_checks = [
+        ("rows", "true"), ("null_repo_name", "repo_name IS NULL"), ("null_Language", "Language IS NULL"),
+        ("null_Bytes", "Bytes IS NULL"), ("blank_Language", blank("Language")),
+        ("padded_Language", padded("Language")),
+    ]
+    parts = [f"SELECT 'repo_commits' AS table_name, '{n}' AS check_name, "
+             f"CAST(count(*) FILTER (WHERE {cond}) AS BIGINT) AS row_count FROM repo_commits"
+             for n, cond in commit_checks]
+    parts.append("SELECT 'repo_commits', 'repeated_rows', CAST((SELECT count(*) FROM repo_commits) - "
+                 "(SELECT count(*) FROM (SELECT DISTINCT * FROM repo_commits)) AS BIGINT)")
+    parts += [f"SELECT 'repo_languages', '{n}', CAST(count(*) FILTER (WHERE {cond}) AS BIGINT) "
+              f"FROM repo_languages" for n, cond in language_checks]
+    parts.append("SELECT 'repo_languages', 'repeated_rows', CAST((SELECT count(*) FROM repo_languages) - "
+                 "(SELECT count(*) FROM (SELECT DISTINCT * FROM repo_languages)) AS BIGINT)")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Missing, blank, padded and repeated values in both raw tables.
+COMMIT_QUALITY_REPORT_SQL = _quality_sql()

@@ -27,7 +27,12 @@ from pyspark.sql import functions as F
 
 from authorlens.defaults import FEATURE_TABLE_COLUMNS
 from authorlens.functions.categories import category_column
-from authorlens.operators.features import commits_per_author_repo, features_from_parts, language_rows_per_repo
+from authorlens.operators.features import (
+    CATEGORY_CASE_SQL,
+    commits_per_author_repo,
+    features_from_parts,
+    language_rows_per_repo,
+)
 from authorlens.sources import sinks
 from authorlens.sources.tables import COMMITS_SCHEMA
 
@@ -139,6 +144,17 @@ def monthly_from_partials(parts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("authors"))
 
 
+# Final state of the monthly stream: commits and active authors per month and category.
+STREAM_MONTHLY_LANGUAGE_COMMITS_SQL = f"""
+WITH l AS (SELECT repo_name, {CATEGORY_CASE_SQL} AS category FROM repo_languages)
+SELECT c.committed_month, l.category, CAST(coalesce(sum(c."Commit"), 0) AS BIGINT) AS commits,
+  CAST(count(DISTINCT c.Author) AS BIGINT) AS authors
+FROM repo_commits c JOIN l ON c.repo = l.repo_name
+WHERE c.committed_month IS NOT NULL AND c.Author IS NOT NULL AND l.category IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
 class MonthlyLanguageStream:
     """Streaming commits and active authors per month and category, late rows included."""
 

@@ -127,3 +127,21 @@ def test_cli_refresh_writes_all_tables(spark, small_dir, scratch_dir):
     assert main(["refresh", "--data-dir", small_dir, "--database-dir", scratch_dir]) == 0
     for table in ("feature_rows", "holdout", "labelled_authors", "leaderboard"):
         assert os.path.isdir(os.path.join(scratch_dir, table))
+
+
+@pytest.mark.parametrize("job, sql", [
+    (jobs.run_split_summary, jobs.SPLIT_SUMMARY_SQL),
+    (jobs.run_preview_features, jobs.PREVIEW_FEATURES_SQL),
+])
+def test_split_summary_and_preview_match_sql(spark, sf_dir, job, sql):
+    from conftest import assert_matches_sql
+
+    assert_matches_sql(job(spark, sf_dir), sf_dir, sql)
+
+
+def test_export_reports_every_shard_even_when_empty(spark, scratch_dir):
+    # Made-up labelled rows: three of them, so most shards are empty.
+    rows = spark.createDataFrame([("a", 1, 1, 1, 1, "x", 1), ("b", 1, 1, 1, 1, "x", 1), ("c", 1, 1, 1, None, None, 1)],
+                                 LABELLED_SCHEMA)
+    counts = {r["shard"]: r["row_count"] for r in jobs.export_label_shards(rows, f"{scratch_dir}/s").collect()}
+    assert sorted(counts) == list(range(1, 11)) and sum(counts.values()) == 3

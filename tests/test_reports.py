@@ -21,6 +21,7 @@ CASES = [
     (jobs.run_late_row_report, cr.LATE_ROW_REPORT_SQL),
     (jobs.run_unmatched_commit_repos, cr.UNMATCHED_COMMIT_REPOS_SQL),
     (jobs.run_dedupe_commit_rows, cr.DEDUPE_COMMIT_ROWS_SQL),
+    (jobs.run_commit_quality_report, cr.COMMIT_QUALITY_REPORT_SQL),
     (jobs.run_quarantine_commit_rows, cr.CLASSIFY_COMMIT_ROWS_SQL),
     (jobs.run_language_categories, lr.LANGUAGE_CATEGORIES_SQL),
     (jobs.run_language_footprint, lr.LANGUAGE_FOOTPRINT_SQL),

@@ -64,29 +64,9 @@ def test_replayed_batch_is_not_counted_twice(spark, small_dir, scratch_dir):
     assert_matches_sql(job.result(), small_dir, AUTHOR_FEATURES_SQL)
 
 
-MONTHLY_SQL = """
-WITH l AS (SELECT repo_name, CASE WHEN Language IS NULL THEN NULL
-  WHEN lower(Language) IN ('c','c#','c++','css','go','java','javascript','objective-c','php','python',
-    'ruby','scala','shell','swift','typescript') THEN lower(Language) ELSE 'other' END AS category
-  FROM repo_languages)
-SELECT c.committed_month, l.category, CAST(coalesce(sum(c."Commit"), 0) AS BIGINT) AS commits,
-  CAST(count(DISTINCT c.Author) AS BIGINT) AS authors
-FROM repo_commits c JOIN l ON c.repo = l.repo_name
-WHERE c.committed_month IS NOT NULL AND c.Author IS NOT NULL AND l.category IS NOT NULL
-GROUP BY 1, 2
-"""
-
-
 def test_stream_monthly_language_commits(spark, sf_dir, scratch_dir):
     got = jobs.run_stream_monthly_language_commits(spark, sf_dir, scratch_dir)
-    mapping = {"c#": "csharp", "c++": "cplusplus", "objective-c": "objectivec"}
-    fixed = got.replace(mapping, subset=["category"])
-    expected = duck_frame(sf_dir, MONTHLY_SQL)
-    expected["category"] = expected["category"].replace(mapping)
-    exp = sorted((str(m), c, int(a), int(b)) for m, c, a, b in expected.itertuples(index=False))
-    import pandas as pd
-    res = sorted((str(pd.Timestamp(r[0], tz="UTC")), r[1], r[2], r[3]) for r in fixed.collect())
-    assert [r[1:] for r in res] == [r[1:] for r in exp]
+    assert_matches_sql(got, sf_dir, st.STREAM_MONTHLY_LANGUAGE_COMMITS_SQL)
 
 
 def test_watermark_drops_rows_later_than_the_limit(spark, small_dir, scratch_dir):
