@@ -34,9 +34,18 @@ def normal_form_py(name: str | None) -> str | None:
     return " ".join(folded.split())
 
 
-@F.pandas_udf(T.StringType())
-def _normal_form_udf(names: pd.Series) -> pd.Series:
-    return names.map(normal_form_py, na_action="ignore")
+def _normal_form_udf():
+    # Built in a closure so the function ships to Python workers by value and
+    # needs nothing but the standard library there.
+    def normal_forms(names: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        def one(name):
+            return " ".join(ud.normalize("NFKC", name).casefold().split())
+
+        return names.map(one, na_action="ignore")
+
+    return F.pandas_udf(normal_forms, T.StringType())
 
 
 def author_normal_form(c: Column) -> Column:
@@ -46,4 +55,4 @@ def author_normal_form(c: Column) -> Column:
     pandas UDF. Jobs run it on the distinct names, which are far fewer than
     the commit rows, and join the result back.
     """
-    return _normal_form_udf(c)
+    return _normal_form_udf()(c)
