@@ -141,3 +141,44 @@ def test_stability_base_agrees_with_itself(spark, sf_dir):
                                                                  partition_factors=()).collect()}
     assert rows["base"]["changed_rows"] == 0 and rows["base"]["agreement"] == 1.0
     assert 0.0 <= rows["seed_43"]["agreement"] <= 1.0
+
+
+def test_segment_latest_authors_one_row_per_author(spark, sf_dir, scratch_dir):
+    out = jobs.run_segment_latest_authors(spark, sf_dir, scratch_dir)
+    assert out.count() == out.select("author").distinct().count() > 0
+    assert out.filter(F.col("commits") >= 100000).count() == 0
+    for r in out.select("cluster", "Cluster_Name").distinct().collect():
+        assert r["Cluster_Name"] == SEGMENT_NAMES[r["cluster"]]
+
+
+def test_assign_nearest_ties_to_smaller_id(spark):
+    # Made-up points in a two-feature space.
+    rows = spark.createDataFrame([("mid", 0.0, 0.0), ("near2", 2.0, 0.1), ("far", -3.0, 4.0)], "author string, a double, b double")
+    centroids = [(2, [1.0, 0.0]), (1, [-1.0, 0.0])]
+    got = {r["author"]: (r["cluster"], round(r["distance"], 6))
+           for r in cl.assign_nearest(rows, centroids, features=["a", "b"]).collect()}
+    assert got["mid"] == (1, 1.0)
+    assert got["near2"][0] == 2 and abs(got["near2"][1] - math.sqrt(1.01)) < 1e-6
+    assert got["far"] == (1, round(math.sqrt(4.0 + 16.0), 6))
+
+
+def test_assign_to_centroids_covers_latest_complete_rows(spark, sf_dir):
+    from authorlens.operators.feature_table import all_features_present, latest_features_per_author
+
+    out = jobs.run_assign_to_centroids(spark, sf_dir)
+    latest = latest_features_per_author(read_feature_rows(spark, sf_dir)).filter(all_features_present())
+    assert out.count() == latest.count() == out.select("author").distinct().count()
+    assert out.filter(~F.col("cluster").isin(1, 2, 3, 4)).count() == 0
+    assert out.filter(F.col("distance") < 0).count() == 0
+
+
+def test_saved_model_assigns_like_the_fit(spark, sf_dir, scratch_dir):
+    kept = kept_for_clustering(read_feature_rows(spark, sf_dir))
+    seg = cl.segment_rows(kept)
+    path = f"{scratch_dir}/model"
+    cl.model_table(seg).write.parquet(path)
+    refit = jobs.run_assign_to_centroids(spark, sf_dir)
+    loaded = jobs.run_assign_to_centroids(spark, sf_dir, model_path=path)
+    a = {r["author"]: (r["cluster"], round(r["distance"], 9)) for r in refit.collect()}
+    b = {r["author"]: (r["cluster"], round(r["distance"], 9)) for r in loaded.collect()}
+    assert a == b
