@@ -330,3 +330,30 @@ FROM per
 
 # Language mix of each segment over labelled authors' latest feature rows.
 SEGMENT_LANGUAGE_MIX_SQL = _segment_mix_sql()
+
+
+def repo_segment_mix(commits: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Per repository and segment: labelled authors committing there and their raw commits.
+
+    Each author counts in the segment of their best labelled row. Commits are
+    summed per (repository, author) before the join, so the join carries one
+    row per author and repository, however many commit rows there are.
+    """
+    segment = best_row_per_author(labelled).select(F.col("author").alias("Author"), "Cluster_Name")
+    per_author = (commits.filter(F.col("repo").isNotNull() & F.col("Author").isNotNull())
+                  .groupBy("repo", "Author")
+                  .agg(F.sum(F.coalesce(F.col("Commit"), F.lit(0))).alias("c")))
+    return (per_author.join(segment, "Author")
+            .groupBy("repo", "Cluster_Name")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("authors"), F.sum("c").cast("bigint").alias("commits")))
+
+
+# Labelled authors and their commits per repository and segment.
+REPO_SEGMENT_MIX_SQL = f"""
+WITH best AS ({_BEST_ROW_SQL})
+SELECT c.repo, b.Cluster_Name, CAST(count(DISTINCT c.Author) AS BIGINT) AS authors,
+  CAST(coalesce(sum(c."Commit"), 0) AS BIGINT) AS commits
+FROM repo_commits c JOIN best b ON b.author = c.Author
+WHERE c.repo IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -263,3 +263,9 @@ def run_relabel_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_segment_language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authors, commits and commit share per segment and language category."""
     return sg.segment_language_mix(_labelled(spark, data_dir), read_feature_rows(spark, data_dir))
+
+
+def run_repo_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled authors and their commits per repository and segment."""
+    commits, _ = _tables(spark, data_dir)
+    return sg.repo_segment_mix(commits, read_labelled(spark, data_dir))

@@ -44,6 +44,7 @@ CASES = [
     (jobs.run_segment_feature_profiles, sg.SEGMENT_FEATURE_PROFILES_SQL),
     (jobs.run_check_labelled_rows, sg.CHECK_LABELLED_ROWS_SQL),
     (jobs.run_segment_language_mix, sg.SEGMENT_LANGUAGE_MIX_SQL),
+    (jobs.run_repo_segment_mix, sg.REPO_SEGMENT_MIX_SQL),
 ]
 
 
