@@ -3,7 +3,9 @@
 Tables are Parquet folders addressed by path. A replace writes the new
 version beside the old one and swaps folders with the Hadoop file system's
 rename, so readers never see a half-written table and a stopped job leaves
-the previous version in place.
+the previous version in place. The replaced version is not deleted: it stays
+beside the table as ``<path>.previous-<id>`` for rollback, and removing it is
+left to the table's owner.
 """
 
 from __future__ import annotations
@@ -88,17 +90,15 @@ def _swap(spark: SparkSession, staging: str, path: str) -> None:
     fs, target = _fs(spark, path)
     _, source = _fs(spark, staging)
     jvm = spark.sparkContext._jvm
-    retired = None
+    previous = None
     if fs.exists(target):
-        retired = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.retired-{uuid.uuid4().hex[:12]}")
-        if not fs.rename(target, retired):
+        previous = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.previous-{uuid.uuid4().hex[:12]}")
+        if not fs.rename(target, previous):
             raise OSError(f"could not move {path} aside")
     if not fs.rename(source, target):
-        if retired is not None:
-            fs.rename(retired, target)
+        if previous is not None:
+            fs.rename(previous, target)
         raise OSError(f"could not move {staging} to {path}")
-    if retired is not None:
-        fs.delete(retired, True)
 
 
 def _fs(spark: SparkSession, path: str):

@@ -5,7 +5,9 @@ files per micro-batch). Exactly-once comes from two parts:
 
 * the query checkpoint records which files each micro-batch consumed;
 * every micro-batch writes its output to a folder named by its batch id,
-  replacing that folder when the batch is replayed after a failure.
+  replacing that folder when the batch is replayed after a failure. Only
+  these per-batch folders, which the job itself creates inside its own
+  output folder, are ever replaced.
 
 Each micro-batch is reduced to *additive partial sums* before it is written:
 per (author, repository) for the features, per (month, category, author) for
