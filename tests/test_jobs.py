@@ -145,3 +145,18 @@ def test_export_reports_every_shard_even_when_empty(spark, scratch_dir):
                                  LABELLED_SCHEMA)
     counts = {r["shard"]: r["row_count"] for r in jobs.export_label_shards(rows, f"{scratch_dir}/s").collect()}
     assert sorted(counts) == list(range(1, 11)) and sum(counts.values()) == 3
+
+
+def test_refresh_rerun_after_a_stop_matches_a_clean_run(spark, small_dir, scratch_dir):
+    commits, languages = read_commits(spark, small_dir), read_languages(spark, small_dir)
+    clean, stopped = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "stopped")
+    jobs.monthly_refresh(commits, languages, clean)
+    # A run that stopped after writing only its first two tables.
+    split = jobs.split_authors(author_features(commits, languages))
+    split.filter("split = 'sample'").drop("split").write.parquet(os.path.join(stopped, "feature_rows"))
+    split.filter("split = 'holdout'").drop("split").write.parquet(os.path.join(stopped, "holdout"))
+    jobs.monthly_refresh(commits, languages, stopped)
+    for t in ("feature_rows", "holdout", "labelled_authors", "leaderboard", "segment_profiles"):
+        a = _rows(spark.read.parquet(os.path.join(clean, t)).drop("loaded_at"))
+        b = _rows(spark.read.parquet(os.path.join(stopped, t)).drop("loaded_at"))
+        assert a == b, t
