@@ -33,6 +33,7 @@ from authorlens.defaults import (
     LANGUAGE_COLUMN,
 )
 from authorlens.functions.categories import category_column
+from authorlens.sources.sinks import reliable_checkpoint
 
 
 def _n(cat: str) -> str:
@@ -214,10 +215,13 @@ def _boundary(counts: DataFrame, order: list[str], n: int, partitions: int):
 
     The counts are range-partitioned in order; partition totals (one number
     per partition) locate the partition holding the boundary, and only that
-    partition is scanned with a running sum.
+    partition is scanned with a running sum. Range bounds come from a sample
+    that depends on row arrival order, so the partitioned counts are
+    checkpointed once and both passes read the same assignment.
     """
     spec = [F.col(c).asc_nulls_first() for c in order]
-    ranged = counts.repartitionByRange(partitions, *spec).withColumn("_pid", F.spark_partition_id())
+    ranged = reliable_checkpoint(
+        counts.repartitionByRange(partitions, *spec).withColumn("_pid", F.spark_partition_id()))
     totals = sorted((r["_pid"], int(r["t"])) for r in
                     ranged.groupBy("_pid").agg(F.sum("cnt").alias("t")).collect())
     offset = 0

@@ -31,6 +31,7 @@ from authorlens.defaults import (
 from authorlens.functions.segments import placeholder_salary, round_half_even, salary_rule_ok, segment_name
 from authorlens.operators.feature_table import LATEST_FEATURES_PER_AUTHOR_SQL, latest_features_per_author
 from authorlens.operators.language_reports import long_category_commits
+from authorlens.sources.sinks import reliable_checkpoint
 from authorlens.sources.tables import LABELLED_COLUMNS
 
 
@@ -109,7 +110,8 @@ def rank_in_segment(labelled: DataFrame, partitions: int | None = None) -> DataF
     keys = ["Cluster_Name", "commits", "repo_count"]
     hist = best.groupBy(*keys).agg(F.count(F.lit(1)).alias("k"))
     order = [F.col("Cluster_Name").asc_nulls_first()] + _rank_order()
-    ranged = hist.repartitionByRange(parts, *order).withColumn("pid", F.spark_partition_id())
+    # Range bounds are sampled; checkpoint the assignment so every branch sees one.
+    ranged = reliable_checkpoint(hist.repartitionByRange(parts, *order).withColumn("pid", F.spark_partition_id()))
     totals = ranged.groupBy("pid", "Cluster_Name").agg(F.sum("k").alias("t"))
     w_off = Window.partitionBy("Cluster_Name").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("pid", "Cluster_Name",
