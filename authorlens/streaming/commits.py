@@ -94,15 +94,15 @@ class AuthorFeatureStream:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         parts = commits_per_author_repo(batch)
         parts.write.mode("overwrite").parquet(_batch_dir(self.parts_dir, batch_id))
+        all_parts = read_parts(self.spark, self.parts_dir)
+        if not sinks.table_exists(self.spark, self.table):
+            sinks.replace_table(features_from_partials(all_parts, self.languages), self.table)
+            return
         touched = self.spark.read.schema(PARTS_SCHEMA).parquet(_batch_dir(self.parts_dir, batch_id)) \
             .select("author").distinct()
-        all_parts = read_parts(self.spark, self.parts_dir)
         fresh = features_from_partials(all_parts.join(touched, "author", "left_semi"), self.languages)
-        if sinks.table_exists(self.spark, self.table):
-            current = self.spark.read.parquet(self.table).join(touched, "author", "left_anti")
-            sinks.replace_table(current.unionByName(fresh), self.table)
-        else:
-            sinks.replace_table(fresh, self.table)
+        current = self.spark.read.parquet(self.table).join(touched, "author", "left_anti")
+        sinks.replace_table(current.unionByName(fresh), self.table)
 
     def run(self, source: DataFrame):
         """Consume everything available, then stop; restartable from the checkpoint."""
