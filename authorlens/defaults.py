@@ -7,7 +7,7 @@ other entities by activity and category by passing different values.
 from __future__ import annotations
 
 # Language names (lower-cased) that keep their own category, in the order the
-# original extraction listed them, and the feature column each one feeds.
+# extraction lists them, and the feature column each one feeds.
 LISTED_LANGUAGES = (
     "javascript", "python", "ruby", "java", "php", "c++", "css", "c#", "go",
     "c", "typescript", "shell", "swift", "scala", "objective-c",
@@ -108,5 +108,5 @@ FEATURE_RENAMES = {
     "TypeScript": "typescript",
 }
 
-# Original row cap of the commit extraction.
+# Row cap of the capped commit extraction (first rows in repository order).
 COMMIT_ROW_CAP = 10_000_000

@@ -101,7 +101,7 @@ def features_from_parts(author_repo: DataFrame, repo_langs: DataFrame, null_safe
 def author_features(commits: DataFrame, languages: DataFrame, null_safe: bool = False) -> DataFrame:
     """The 20-column feature row of every author with a categorised pair.
 
-    ``null_safe`` reproduces the original join, where commit rows without a
+    ``null_safe`` uses the null-safe join, where commit rows without a
     repository pair with language rows without one.
     """
     parts = commits_per_author_repo(commits, null_safe)
@@ -307,9 +307,9 @@ WHERE p.Author IS NULL OR p.categorised = 0
 
 # --- The explicit form: materialised pairs, totals, pivot, join, rename -----
 # The fused build above never materialises the commit x language pairs. The
-# explicit form below does, step by step, as the original extraction did. It
-# serves as an independent check of the fused build on small inputs and as a
-# reference for the rules, not as a production path: its join fans out with
+# explicit form below does, step by step: pairs, totals, pivot, join, rename.
+# It serves as an independent check of the fused build on small inputs and as a
+# plain statement of the rules, not as a production path: its join fans out with
 # the number of language rows per repository.
 
 def pair_rows(commits: DataFrame, languages: DataFrame, null_safe: bool = False) -> DataFrame:

@@ -1,6 +1,6 @@
 """Operators over labelled rows: naming, salaries, profiles, dedup, ranking.
 
-The leaderboard's two windows follow the original report: first each
+The leaderboard takes two steps, as its report defines: first each
 author's best row, then a rank within the segment. The best row is an
 aggregation of ``min`` over an order-encoding struct, which combines map-side
 whatever the skew. The capped rank keeps Spark's window with ``rank <= n``,
