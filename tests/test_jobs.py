@@ -160,3 +160,26 @@ def test_refresh_rerun_after_a_stop_matches_a_clean_run(spark, small_dir, scratc
         a = _rows(spark.read.parquet(os.path.join(clean, t)).drop("loaded_at"))
         b = _rows(spark.read.parquet(os.path.join(stopped, t)).drop("loaded_at"))
         assert a == b, t
+
+
+def test_replace_keeps_previous_version_beside_the_table(spark, scratch_dir):
+    from authorlens.sources import sinks
+
+    path = os.path.join(scratch_dir, "t")
+    sinks.replace_table(spark.range(3), path)
+    sinks.replace_table(spark.range(5), path)
+    assert spark.read.parquet(path).count() == 5
+    previous = [d for d in os.listdir(scratch_dir) if d.startswith("t.previous-")]
+    assert len(previous) == 1
+    assert spark.read.parquet(os.path.join(scratch_dir, previous[0])).count() == 3
+    sinks.replace_tables(spark, {path: spark.range(7), os.path.join(scratch_dir, "u"): spark.range(2)})
+    assert spark.read.parquet(path).count() == 7
+    assert spark.read.parquet(os.path.join(scratch_dir, "u")).count() == 2
+
+
+def test_ensure_database_is_idempotent(spark):
+    from authorlens.sources import sinks
+
+    sinks.ensure_database(spark, "authorlens_check_db")
+    sinks.ensure_database(spark, "authorlens_check_db")
+    assert "authorlens_check_db" in [d.name for d in spark.catalog.listDatabases()]
