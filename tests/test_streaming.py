@@ -104,3 +104,22 @@ def test_incremental_runs_equal_batch_whatever_the_grouping(spark, sf_dir, scrat
 def test_incremental_job_writes_table(spark, small_dir, scratch_dir):
     assert_matches_sql(jobs.run_incremental_author_features(spark, small_dir, scratch_dir), small_dir,
                        AUTHOR_FEATURES_SQL)
+
+
+def test_monthly_stream_restart_does_not_double_count(spark, small_dir, scratch_dir):
+    src = os.path.join(scratch_dir, "src")
+    _split_by_load_month(spark, small_dir, src)
+    flat = os.path.join(scratch_dir, "flat")
+    os.makedirs(flat)
+    files = _files_in_order(src)
+    half = len(files) // 2
+    for i, f in enumerate(files[:half]):
+        os.link(f, os.path.join(flat, f"part-{i:05d}.parquet"))
+    languages = read_languages(spark, small_dir)
+    out = os.path.join(scratch_dir, "out")
+    st.MonthlyLanguageStream(spark, languages, out).run(st.commit_stream(spark, flat, files_per_batch=4))
+    for i, f in enumerate(files[half:], start=half):
+        os.link(f, os.path.join(flat, f"part-{i:05d}.parquet"))
+    job = st.MonthlyLanguageStream(spark, languages, out)
+    job.run(st.commit_stream(spark, flat, files_per_batch=4))
+    assert_matches_sql(job.result(), small_dir, st.STREAM_MONTHLY_LANGUAGE_COMMITS_SQL)
