@@ -23,6 +23,7 @@ from authorlens.defaults import MODEL_FEATURES, SEED, SEGMENT_NAMES
 from authorlens.functions.segments import segment_name
 from authorlens.operators.feature_table import kept_for_clustering, latest_features_per_author
 from authorlens.operators.sampling import split_rows
+from authorlens.sources.sinks import reliable_checkpoint
 
 
 def training_authors(labelled: DataFrame, ids=tuple(SEGMENT_NAMES)) -> DataFrame:
@@ -48,8 +49,9 @@ def train_and_predict(labelled: DataFrame, feature_rows: DataFrame, seed: int =
     latest = kept_for_clustering(latest_features_per_author(feature_rows))
     train_all = latest.join(training_authors(labelled), "author")
     targets = latest.join(labelled.select("author").distinct(), "author", "left_anti")
-    split = split_rows(train_all.select("author", "label", *features), train_fraction, seed,
-                       key_cols=["author"], unique=True, purpose="classifier")
+    # The split reads its input twice; checkpoint the joined training rows once.
+    training = reliable_checkpoint(train_all.select("author", "label", *features))
+    split = split_rows(training, train_fraction, seed, key_cols=["author"], unique=True, purpose="classifier")
     assembler = VectorAssembler(inputCols=[f"{c}_d" for c in features], outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label_index", family="multinomial",
