@@ -1,0 +1,34 @@
+"""Connected components of a graph held in tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from authorlens.llm.passages import split_skew
+from authorlens.llm.storage import stored
+
+
+def _least(pairs: DataFrame) -> DataFrame:
+    """Per ``a`` the least node of its neighbourhood, itself included."""
+    return pairs.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
+
+
+def connected(edges: DataFrame) -> DataFrame:
+    """``a`` and ``low``, the least node that ``a`` can reach, for each node of ``edges`` (a, b) but the least ones.
+
+    Alternately hangs a node's larger and its smaller neighbours on the least
+    of them until nothing moves, which takes about the logarithm of the
+    longest path in rounds. Every round is a written table.
+    """
+    edges = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct())
+    mark = None
+    while True:
+        both = edges.union(edges.select("b", "a"))
+        larger = split_skew(both.filter("b > a"), _least(both), "a", "inner").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        least = _least(larger)
+        smaller = split_skew(larger, least, "a", "inner").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        edges = stored(smaller.union(least).filter("a > b").distinct())
+        last, mark = mark, edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38)"))).first()
+        if mark == last:
+            return edges.withColumnRenamed("b", "low")

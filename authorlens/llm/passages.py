@@ -167,7 +167,7 @@ def _bodies(w: Windows) -> Callable:
     return cut
 
 
-def _sharded(index: Callable, block: int) -> Callable:
+def sharded(index: Callable, block: int) -> Callable:
     """Feed ``index`` blocks of about ``block`` bytes that never part a route; rows come sorted by route."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -183,7 +183,7 @@ def _sharded(index: Callable, block: int) -> Callable:
                 yield from index(pa.Table.from_batches(held).combine_chunks())
                 held, size = [], 0
             held.append(batch)
-            size += batch.column("body").nbytes
+            size += batch.nbytes
         if held:
             yield from index(pa.Table.from_batches(held).combine_chunks())
     return work
@@ -214,7 +214,7 @@ def repeated_ranges(docs: DataFrame, w: Windows, index: Callable, several_docs:
     wanted = firsts.select("first.*", "run", "copies").groupBy("doc").agg(F.collect_list(F.struct("anchor", "run", "start", "n", "copies", "hot")).alias("runs"))
     bodies = stored(docs.join(wanted, "doc").mapInArrow(_bodies(w), "route long, run long, place int, copies int, doc long, body binary"))
     cold = (bodies.filter("body is not null").repartition("route").sortWithinPartitions("route")
-            .mapInArrow(_sharded(index, block), "run long, begin int, end int, low long"))
+            .mapInArrow(sharded(index, block), "run long, begin int, end int, low long"))
     single = bodies.filter("body is null").drop("body")
     windows = single.groupBy("route").agg(F.sum("copies").alias("total"), F.min("doc").alias("low")).filter("total > 1")
     hot = split_skew(single, windows, "route", "inner").select("run", F.col("place").alias("begin"), (F.col("place") + w.window).alias("end"), "low")
