@@ -132,7 +132,7 @@ def fingerprint_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     empty result. Other columns are ignored.
     """
     texts = docs.select(id_column(id_col).alias("doc"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    compared = stored(texts.repartitionByRange("doc", "text").sortWithinPartitions("doc", "text").mapInArrow(_neighbours, SCHEMA + ", first string, last string"))
+    compared = stored(texts.repartitionByRange("doc").sortWithinPartitions("doc", "text").mapInArrow(_neighbours, SCHEMA + ", first string, last string"))
     # one row a task: the places where two tasks' ranges meet
     joints = compared.filter("last is not null").select("doc", "first", "last")
     order = Window.orderBy("doc", "last")
