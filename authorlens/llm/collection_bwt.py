@@ -22,7 +22,7 @@ from authorlens.llm.passages import Windows, covered, id_column, repeated_ranges
 from authorlens.sources.tables import table_path
 
 WINDOW = 50
-ANCHOR = 8
+ANCHOR = 16
 
 
 def sort_collection(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -8,7 +8,7 @@ equal runs, are dealt to index shards by anchor, and a shard's index decides
 which windows really repeat. The work grows with the corpus, not with its
 square, and a shard holds whole anchors only.
 
-An anchor with more than ``HOT_RUNS`` runs would outgrow a shard. Its windows
+An anchor that occurs more than ``HOT_RUNS`` times would outgrow a shard. Its windows
 are counted by their 64-bit hash instead, with partial aggregation.
 
 Ids are integers and each stands for one text; rows that repeat an id and its
@@ -207,8 +207,8 @@ def repeated_ranges(docs: DataFrame, w: Windows, index: Callable, several_docs:
     order; otherwise every place of a string that occurs twice counts.
     """
     runs = docs.filter(F.length("text") > 0).mapInArrow(_runs(w), RUN_SCHEMA)
-    counts = runs.groupBy("anchor").agg(F.count("*").alias("runs"), F.sum("seen").alias("times"), F.min("doc").alias("low"), F.max("doc").alias("high"))
-    again = counts.filter("low < high" if several_docs else "times > 1").select("anchor", (F.col("runs") > HOT_RUNS).alias("hot"))
+    times = F.count("*") if several_docs else F.sum("seen")
+    again = runs.groupBy("anchor").agg(times.alias("times")).filter("times > 1").select("anchor", (F.col("times") > HOT_RUNS).alias("hot"))
     hits = stored(split_skew(runs.drop("seen"), again, "anchor", "inner"))
     firsts = hits.groupBy("run").agg(F.min(F.struct("doc", "start", "n", "anchor", "hot")).alias("first"), F.count("*").cast("int").alias("copies"))
     wanted = firsts.select("first.*", "run", "copies").groupBy("doc").agg(F.collect_list(F.struct("anchor", "run", "start", "n", "copies", "hot")).alias("runs"))
