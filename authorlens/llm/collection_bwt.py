@@ -18,48 +18,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authorlens.llm.arrow_text import flat
-from authorlens.llm.passages import Windows, covered, id_column, repeated_ranges
+from authorlens.llm.passages import BYTE_CODES, FACTOR, Windows, covered, id_column, repeated_ranges
 from authorlens.sources.tables import table_path
 
 WINDOW = 50
 ANCHOR = 16
+END = 255
 
 
 def sort_collection(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All suffixes of all texts in order: text number, length, and prefix shared with the one before.
 
     Equal suffixes stand in any order. A round reads the columns of the last
-    one in sequence and writes them anew with the added suffixes in place.
+    one in sequence and writes them anew with the added suffixes in place. The
+    byte 255, which UTF-8 never uses, stands before each text.
     """
     texts, sizes = len(offsets) - 1, np.diff(offsets)
-    symbols = np.concatenate([data.astype(np.int16) + 1, [0]]).astype(np.int16)
-
-    def preceding(text: np.ndarray, length: int) -> np.ndarray:
-        return np.where(sizes[text] > length, symbols[np.maximum(offsets[text + 1] - length - 1, 0)], 0)
-
-    text = np.arange(texts, dtype=np.int32)
-    before = preceding(text, 0).astype(np.int16)
-    length, shared = np.zeros(texts, np.int32), np.zeros(texts, np.int32)
+    symbols = np.full(len(data) + texts + 1, END, np.uint8)
+    symbols[np.arange(len(data)) + np.repeat(np.arange(1, texts + 1), sizes)] = data
+    ends = offsets[1:] + np.arange(1, texts + 1)
+    start = ends.astype(np.int32)
+    before = symbols[start - 1]
+    shared = np.zeros(texts, np.int32)
     newest = np.ones(texts, bool)
-    for size in range(1, int(sizes.max(initial=0)) + 1):
-        order = np.argsort(before, kind="stable")[np.count_nonzero(before == 0):]
+    for _ in range(int(sizes.max(initial=0))):
+        order = np.argsort(before, kind="stable")[: np.count_nonzero(before != END)]
         fresh = np.flatnonzero(newest[order])
         places, gaps = _shared_prefixes(order, before[order], shared, fresh)
-        added = text[order[fresh]]
-        old = np.ones(texts + len(order), bool)
-        old[texts + fresh] = False
+        added = start[order[fresh]] - 1
+        newest = np.zeros(texts + len(order), bool)
+        newest[texts + fresh] = True
+        old = np.flatnonzero(~newest)
 
         def merged(column: np.ndarray, values) -> np.ndarray:
-            out = np.empty(len(old), column.dtype)
+            out = np.empty(len(newest), column.dtype)
             out[old] = column
-            out[~old] = values
+            out[texts + fresh] = values
             return out
 
-        before, text, length, shared = (
-            merged(before, preceding(added, size)), merged(text, added), merged(length, size), merged(shared, 0))
+        before, start, shared = merged(before, symbols[added - 1]), merged(start, added), merged(shared, 0)
         shared[texts + places] = gaps
-        newest = ~old
-    return text, length, shared
+    text = np.searchsorted(ends, start)
+    return text, ends[text] - start, shared
 
 
 def _shared_prefixes(order: np.ndarray, symbol: np.ndarray, shared: np.ndarray, fresh: np.ndarray):
@@ -77,8 +77,23 @@ def _shared_prefixes(order: np.ndarray, symbol: np.ndarray, shared: np.ndarray,
     return places, gaps
 
 
+def _may_match(data: np.ndarray, offsets: np.ndarray, copies: np.ndarray, size: int) -> np.ndarray:
+    """Texts that hold a string of ``size`` bytes, a power of two, found elsewhere too; the others cannot match."""
+    grams, step = BYTE_CODES[data], 1
+    while step < size:
+        grams = grams[:-step] * np.uint64(pow(FACTOR, step, 1 << 64)) + grams[step:]
+        step *= 2
+    text = np.repeat(np.arange(len(copies)), np.diff(offsets))[: len(grams)]
+    order = np.argsort(grams)
+    same = np.flatnonzero(grams[order[1:]] == grams[order[:-1]])
+    return np.unique(np.concatenate([text[order[same]], text[order[same + 1]], np.flatnonzero(copies > 1)]))
+
+
 def _first_holders(window: int):
     def index(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        rows = rows.take(pa.array(_may_match(*flat(rows.column("body").combine_chunks()), rows.column("copies").to_numpy(), 32)))
+        if not rows.num_rows:
+            return
         data, offsets = flat(rows.column("body").combine_chunks())
         docs, copies = rows.column("doc").to_numpy(), rows.column("copies").to_numpy()
         text, length, shared = sort_collection(data, offsets)

@@ -28,8 +28,7 @@ from pyspark.sql import functions as F
 from authorlens.llm.arrow_text import flat, slices, word_bounds
 from authorlens.llm.storage import stored
 
-HOT_RUNS = 4096
-LONGEST_RUN = 256
+HOT_RUNS = 1 << 15      # a shard holds the runs of an anchor at once: a few megabytes of text
 NULL_ID = (1 << 63) - 1
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
@@ -104,9 +103,9 @@ def anchored_runs(codes: np.ndarray, cuts: np.ndarray, w: Windows):
     edge[cuts[:-1][cuts[:-1] < total]] = True
     edge[ends] = True
     edges = np.flatnonzero(edge)
-    long = np.flatnonzero(np.diff(edges) > LONGEST_RUN)
+    long = np.flatnonzero(np.diff(edges) > span)  # only where the anchor repeats itself
     if len(long):
-        more = [np.arange(edges[i] + LONGEST_RUN, edges[i + 1], LONGEST_RUN) for i in long]
+        more = [np.arange(edges[i] + span, edges[i + 1], span) for i in long]
         edges = np.sort(np.concatenate([edges, *more]))
     starts, n = edges[:-1], np.diff(edges)
     text = np.searchsorted(cuts, starts, side="right") - 1
