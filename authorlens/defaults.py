@@ -84,29 +84,5 @@ REPORT_COLUMNS = (
     ("Estimated_Salary", "estimated_salary"),
 )
 
-# Rename map from the raw feature build to feature-table column names.
-FEATURE_RENAMES = {
-    "Author": "author",
-    "repo_name": "repo_count",
-    "Commit": "commits",
-    "language_category": "languages",
-    "C": "c",
-    "C#": "csharp",
-    "C++": "cplusplus",
-    "CSS": "css",
-    "Go": "go",
-    "Java": "java",
-    "JavaScript": "javascript",
-    "Objective-C": "objectivec",
-    "Other": "other",
-    "PHP": "php",
-    "Python": "python",
-    "Ruby": "ruby",
-    "Scala": "scala",
-    "Shell": "shell",
-    "Swift": "swift",
-    "TypeScript": "typescript",
-}
-
 # Row cap of the capped commit extraction (first rows in repository order).
 COMMIT_ROW_CAP = 10_000_000

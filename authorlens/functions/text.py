@@ -27,10 +27,10 @@ def is_padded(c: Column) -> Column:
 
 
 def normal_form_py(name: str | None) -> str | None:
-    """NFKC, full case folding, trimmed, inner white-space runs collapsed."""
+    """NFKC, full case folding, NFKC again (folding may decompose), trimmed, inner white-space runs collapsed."""
     if name is None:
         return None
-    folded = unicodedata.normalize("NFKC", name).casefold()
+    folded = unicodedata.normalize("NFKC", unicodedata.normalize("NFKC", name).casefold())
     return " ".join(folded.split())
 
 
@@ -41,7 +41,7 @@ def _normal_form_udf():
         import unicodedata as ud
 
         def one(name):
-            return " ".join(ud.normalize("NFKC", name).casefold().split())
+            return " ".join(ud.normalize("NFKC", ud.normalize("NFKC", name).casefold()).split())
 
         return names.map(one, na_action="ignore")
 

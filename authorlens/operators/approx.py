@@ -20,10 +20,14 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_authors_per_repo(commits: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct authors and exact rows per repository."""
+def approx_authors_per_repo(commits: DataFrame, log_size: int = 13) -> DataFrame:
+    """Estimated distinct authors and exact rows per repository.
+
+    The sketches stay as small as the repositories are and grow to
+    ``2 ** log_size`` registers, a standard error of about 1%.
+    """
     return (commits.filter(F.col("repo").isNotNull()).groupBy("repo")
-            .agg(F.approx_count_distinct("Author", rsd).cast("bigint").alias("authors_estimate"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("Author", F.lit(log_size))).cast("bigint").alias("authors_estimate"),
                  F.count(F.lit(1)).cast("bigint").alias("row_count")))
 
 

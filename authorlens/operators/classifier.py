@@ -36,6 +36,9 @@ def training_authors(labelled: DataFrame, ids=tuple(SEGMENT_NAMES)) -> DataFrame
             .select("author", F.col("lo").cast("int").alias("label")))
 
 
+MAX_ROUNDS = 2000
+
+
 @dataclass
 class ClassifierResult:
     predictions: DataFrame
@@ -55,7 +58,7 @@ def train_and_predict(labelled: DataFrame, feature_rows: DataFrame, seed: int =
     assembler = VectorAssembler(inputCols=[f"{c}_d" for c in features], outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label_index", family="multinomial",
-                            maxIter=200, regParam=1e-4)
+                            maxIter=MAX_ROUNDS, regParam=1e-4)
     pipeline = Pipeline(stages=[assembler, scaler, lr])
 
     def prep(df: DataFrame) -> DataFrame:
@@ -64,6 +67,8 @@ def train_and_predict(labelled: DataFrame, feature_rows: DataFrame, seed: int =
     train = prep(split.filter(F.col("split") == "sample")).withColumn(
         "label_index", (F.col("label") - 1).cast("double"))
     model = pipeline.fit(train)
+    if model.stages[-1].summary.totalIterations >= MAX_ROUNDS:
+        raise ValueError(f"the classifier did not converge in {MAX_ROUNDS} rounds")
     held_out = model.transform(prep(split.filter(F.col("split") == "holdout")))
     held_out = held_out.withColumn("predicted", (F.col("prediction") + 1).cast("int"))
     per_label = held_out.groupBy("label").agg(

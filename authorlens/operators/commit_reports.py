@@ -70,8 +70,6 @@ def top_repos_by_authors(commits: DataFrame, n: int = 100) -> DataFrame:
         (F.coalesce(F.sum("k").over(Window.orderBy(F.desc("authors"))
                                     .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
          + 1).cast("int").alias("rank"))
-    # At most n distinct counts are kept: broadcast the ranks only for a small n.
-    ranks = F.broadcast(ranks) if n <= 100_000 else ranks
     return kept.join(ranks, "authors").select("repo", "authors", "commits", "rank")
 
 

@@ -13,9 +13,10 @@ repository holding its number of language rows per category. One equi-join of
 the two, then one aggregation per author, gives every feature as a sum of
 ``commits x rows``. No distinct aggregate is needed, so there is no
 ``Expand``. Commits summed after the join still count once per language row,
-as the pair rule requires. The join is left to Catalyst and AQE: the per-repo
-side is broadcast only when its measured size is under the session's
-threshold, and skewed partitions are split at run time.
+as the pair rule requires. The per-repo side is broadcast only when its
+measured size is under the session's threshold. Otherwise both sides are
+shuffled for the join, so that adaptive execution can split the partition of a
+hot repository, whose commits come from very many authors.
 """
 
 from __future__ import annotations
@@ -28,11 +29,11 @@ from pyspark.sql import functions as F
 from authorlens.defaults import (
     CATEGORY_COLUMNS,
     COMMIT_ROW_CAP,
-    FEATURE_RENAMES,
     FEATURE_TABLE_COLUMNS,
     LANGUAGE_COLUMN,
 )
 from authorlens.functions.categories import category_column
+from authorlens.operators.joins import split_skew
 from authorlens.sources.sinks import reliable_checkpoint
 
 
@@ -75,11 +76,10 @@ def commits_per_author_repo(commits: DataFrame, null_safe: bool = False,
 def features_from_parts(author_repo: DataFrame, repo_langs: DataFrame, null_safe: bool = False,
                         categories=CATEGORY_COLUMNS) -> DataFrame:
     """Join the two reduced inputs and aggregate to one feature row per author."""
-    if null_safe:
-        cond = author_repo["repo"].eqNullSafe(repo_langs["repo_name"])
-    else:
-        cond = author_repo["repo"] == repo_langs["repo_name"]
-    joined = author_repo.join(repo_langs, cond, "inner")
+    # A struct with a NULL inside equals another one, so NULL repositories pair up.
+    key = (lambda c: F.struct(F.col(c).alias("name"))) if null_safe else F.col
+    joined = split_skew(author_repo.withColumn("_repo", key("repo")),
+                        repo_langs.withColumn("_repo", key("repo_name")), "_repo")
     s = F.col("s")
     aggs = [
         F.count("repo").alias("repo_count"),
@@ -189,7 +189,7 @@ def dropped_authors_report(commits: DataFrame, languages: DataFrame) -> DataFram
                    F.sum(F.coalesce(F.col("Commit"), F.lit(0))).cast("bigint").alias("commits")))
     parts = commits_per_author_repo(commits)
     repo_langs = language_rows_per_repo(languages)
-    paired = (parts.join(repo_langs, parts["repo"] == repo_langs["repo_name"])
+    paired = (split_skew(parts, repo_langs.withColumnRenamed("repo_name", "repo"), "repo")
               .groupBy("author").agg(F.sum(F.col("n_all") - F.col("n_null")).alias("categorised")))
     joined = totals.join(paired, totals["name"] == paired["author"], "left")
     reason = (F.when(F.col("categorised").isNull(), "no_matching_repository")
@@ -303,51 +303,3 @@ SELECT t.Author AS author,
 FROM totals t LEFT JOIN pairs p USING (Author)
 WHERE p.Author IS NULL OR p.categorised = 0
 """
-
-
-# --- The explicit form: materialised pairs, totals, pivot, join, rename -----
-# The fused build above never materialises the commit x language pairs. The
-# explicit form below does, step by step: pairs, totals, pivot, join, rename.
-# It serves as an independent check of the fused build on small inputs and as a
-# plain statement of the rules, not as a production path: its join fans out with
-# the number of language rows per repository.
-
-def pair_rows(commits: DataFrame, languages: DataFrame, null_safe: bool = False) -> DataFrame:
-    """Every commit row paired with every language row of its repository."""
-    lang = languages.select("repo_name", "Language", category_column("Language").alias("category"))
-    c = commits.select("Commit", "Author", F.col("repo").alias("_repo"))
-    cond = c["_repo"].eqNullSafe(lang["repo_name"]) if null_safe else c["_repo"] == lang["repo_name"]
-    return c.join(lang, cond).select("Commit", "Author", F.col("_repo").alias("repo"), "Language", "category")
-
-
-def author_totals(pairs: DataFrame) -> DataFrame:
-    """Per author: distinct repositories, summed commits, distinct categories."""
-    return (pairs.filter(F.col("Author").isNotNull()).groupBy("Author")
-            .agg(F.countDistinct("repo").alias("repo_name"),
-                 F.coalesce(F.sum("Commit"), F.lit(0)).alias("Commit"),
-                 F.countDistinct("category").alias("language_category")))
-
-
-def language_pivot(pairs: DataFrame, categories=CATEGORY_COLUMNS) -> DataFrame:
-    """Summed commits per author and category, one column per category, gaps 0."""
-    rows = pairs.filter(F.col("Author").isNotNull() & F.col("category").isNotNull())
-    return (rows.groupBy("Author").pivot("category", list(categories)).agg(F.sum("Commit"))
-            .na.fill(0, list(categories)))
-
-
-def rename_features(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
-    """Rename raw build columns to feature-table names; absent names are ignored."""
-    mapping = FEATURE_RENAMES if mapping is None else mapping
-    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
-
-
-def author_features_explicit(commits: DataFrame, languages: DataFrame, null_safe: bool = False) -> DataFrame:
-    """Totals joined to the pivot on author, renamed: equal to ``author_features``."""
-    pairs = pair_rows(commits, languages, null_safe)
-    totals = author_totals(pairs)
-    pivot = language_pivot(pairs).withColumnRenamed("Author", "_pivot_author")
-    joined = totals.join(pivot, totals["Author"] == pivot["_pivot_author"]).drop("_pivot_author")
-    renamed = rename_features(joined, {"Author": "author", "repo_name": "repo_count", "Commit": "commits",
-                                       "language_category": "languages"})
-    return renamed.select(*[F.col(c).cast("string" if c == "author" else "bigint").alias(c)
-                            for c in FEATURE_TABLE_COLUMNS])

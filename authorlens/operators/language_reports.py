@@ -77,8 +77,8 @@ def author_primary_language(features: DataFrame) -> DataFrame:
     return features.select(
         "author",
         F.when(top > 0, pick).alias("primary_category"),
-        F.when(top > 0, top).cast("bigint").alias("primary_commits"),
-        F.when(F.col("commits") != 0, F.when(top > 0, top) / F.col("commits"))
+        top.cast("bigint").alias("primary_commits"),
+        F.when(F.col("commits") != 0, top / F.col("commits"))
         .cast("double").alias("share"))
 
 
@@ -183,8 +183,8 @@ long AS ({_LONG_SQL}),
 best AS (SELECT author, arg_min(category, (-commits, category)) AS cat, max(commits) AS top
          FROM long GROUP BY author)
 SELECT f.author, CASE WHEN b.top > 0 THEN b.cat END AS primary_category,
-  CAST(CASE WHEN b.top > 0 THEN b.top END AS BIGINT) AS primary_commits,
-  CASE WHEN f.commits <> 0 AND b.top > 0 THEN b.top / f.commits END AS share
+  CAST(b.top AS BIGINT) AS primary_commits,
+  CASE WHEN f.commits <> 0 THEN b.top / f.commits END AS share
 FROM f JOIN best b USING (author)
 """
 

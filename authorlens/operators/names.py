@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from authorlens.defaults import FEATURE_TABLE_COLUMNS
 from authorlens.functions.text import author_normal_form
+from authorlens.operators.joins import split_skew
 from authorlens.operators.features import commits_per_author_repo, features_from_parts, language_rows_per_repo
 
 
@@ -38,6 +39,6 @@ def author_features_normalized(commits: DataFrame, languages: DataFrame) -> Data
     """
     parts = commits_per_author_repo(commits)
     forms = name_forms(parts, "author")
-    merged = (parts.join(forms, "author").filter(F.col("normal_form") != "")
+    merged = (split_skew(parts, forms, "author").filter(F.col("normal_form") != "")
               .groupBy(F.col("normal_form").alias("author"), "repo").agg(F.sum("s").alias("s")))
     return features_from_parts(merged, language_rows_per_repo(languages)).select(*FEATURE_TABLE_COLUMNS)

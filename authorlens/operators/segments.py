@@ -50,9 +50,6 @@ def check_labelled_rows(labelled: DataFrame) -> DataFrame:
             .filter(F.col("problem").isNotNull()))
 
 
-BROADCAST_ROW_LIMIT = 100_000
-
-
 def safe_mean(total: Column, count: Column) -> Column:
     """``total / count`` as a double, NULL when nothing was counted."""
     return F.when(count > 0, total.cast("double") / count)
@@ -122,10 +119,7 @@ def rank_in_segment(labelled: DataFrame, partitions: int | None = None) -> DataF
     w_in = (Window.partitionBy("pid", "Cluster_Name").orderBy(*_rank_order())
             .rowsBetween(Window.unboundedPreceding, -1))
     local = ranged.withColumn("before", F.coalesce(F.sum("k").over(w_in), F.lit(0)))
-    # Offsets hold one row per (partition, segment): broadcast them only when
-    # that is provably small, otherwise join them like any other table.
-    small = totals.count() <= BROADCAST_ROW_LIMIT
-    ranked = (local.join(F.broadcast(offsets) if small else offsets, ["pid", "Cluster_Name"], "inner")
+    ranked = (local.join(offsets, ["pid", "Cluster_Name"], "inner")
               .select(*[F.col(k).alias(f"r_{k}") for k in keys],
                       (F.col("offset") + F.col("before") + 1).cast("bigint").alias("Rank")))
     cond = [F.col(k).eqNullSafe(F.col(f"r_{k}")) for k in keys]
@@ -351,7 +345,7 @@ def repo_segment_mix(commits: DataFrame, labelled: DataFrame) -> DataFrame:
     per_author = (commits.filter(F.col("repo").isNotNull() & F.col("Author").isNotNull())
                   .groupBy("repo", "Author")
                   .agg(F.sum(F.coalesce(F.col("Commit"), F.lit(0))).alias("c")))
-    return (per_author.join(segment, "Author")
+    return (split_skew(per_author, segment, "Author")
             .groupBy("repo", "Cluster_Name")
             .agg(F.count(F.lit(1)).cast("bigint").alias("authors"), F.sum("c").cast("bigint").alias("commits")))
 

@@ -102,7 +102,7 @@ def run_quarantine_commit_rows(spark: SparkSession, data_dir: str,
     """Route commit rows to a clean and a quarantine table; return both, with reasons."""
     commits, _ = _tables(spark, data_dir)
     out = out_dir or sinks.new_run_dir(spark, "quarantine_commit_rows")
-    classified = sinks.reliable_checkpoint(cr.classify_commit_rows(commits))
+    classified = cr.classify_commit_rows(commits)
     clean_path, bad_path = f"{out}/repo_commits_clean", f"{out}/repo_commits_quarantine"
     sinks.replace_tables(spark, {
         clean_path: classified.filter(F.col("reason").isNull()).drop("reason"),
@@ -188,7 +188,7 @@ def run_quarantine_feature_rows(spark: SparkSession, data_dir: str,
     """Route feature rows to a clean table and a quarantine table; return both, with reasons."""
     rows = _features(spark, data_dir)
     out = out_dir or sinks.new_run_dir(spark, "quarantine_feature_rows")
-    classified = sinks.reliable_checkpoint(ft.classify_feature_rows(rows))
+    classified = ft.classify_feature_rows(rows)
     clean_path, bad_path = f"{out}/feature_rows", f"{out}/feature_rows_quarantine"
     sinks.replace_tables(spark, {
         clean_path: classified.filter(F.col("reason").isNull()).drop("reason"),

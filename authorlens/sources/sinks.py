@@ -10,7 +10,6 @@ left to the table's owner.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 def output_root(spark: SparkSession) -> str:
     """Folder under which the packaged queries write their tables.
 
-    ``authorlens.output.dir`` wins; otherwise a folder under the session's
+    ``spark.authorlens.output.dir`` wins; otherwise a folder under the session's
     warehouse directory, which on a cluster is shared storage.
     """
-    conf = spark.conf.get("authorlens.output.dir", None)
+    conf = spark.conf.get("spark.authorlens.output.dir", None)
     if conf:
         return conf
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
@@ -43,7 +42,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    conf = spark.conf.get("spark.checkpoint.dir", None) or _join(output_root(spark), "_checkpoints")
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    if not conf:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        conf = _join(output_root(spark), "_checkpoints")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir()
 
@@ -109,9 +112,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def _join(base: str, name: str) -> str:
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, name) if "://" not in base else base.rstrip("/") + "/" + name
+    return f"{base.rstrip('/')}/{name}"
 
 
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:

@@ -10,7 +10,7 @@ from authorlens.defaults import CATEGORY_COLUMNS
 from authorlens.functions.text import normal_form_py
 from authorlens.operators.features import AUTHOR_FEATURES_SQL
 from authorlens.plans import features as jobs
-from conftest import duck_frame
+from table_checks import duck_frame
 
 
 def test_authors_per_repo_within_bounds(spark, sf_dir):

@@ -12,7 +12,7 @@ from authorlens.operators import clustering as cl
 from authorlens.operators.feature_table import kept_for_clustering
 from authorlens.plans import segmentation as jobs
 from authorlens.sources.tables import read_feature_rows
-from conftest import assert_matches_sql
+from table_checks import assert_matches_sql
 
 STANDARDIZE_SQL = "SELECT author, loaded_at, " + ", ".join(
     f"CASE WHEN stddev_pop({c}) OVER () = 0 THEN 0.0 ELSE ({c} - avg({c}) OVER ()) / stddev_pop({c}) OVER () END AS {c}"

@@ -6,7 +6,7 @@ import pytest
 
 from authorlens.operators import features as feat
 from authorlens.plans import features as jobs
-from conftest import assert_matches_sql
+from table_checks import assert_matches_sql
 
 
 @pytest.mark.parametrize("job, sql", [
@@ -38,20 +38,25 @@ def test_null_safe_features_on_odd_rows(spark, data_root):
     assert_matches_sql(jobs.run_author_features(spark, odd), odd, feat.AUTHOR_FEATURES_SQL)
 
 
-@pytest.mark.parametrize("null_safe", [False, True])
-def test_fused_build_equals_explicit_join_and_pivot(spark, data_root, null_safe):
-    from authorlens.sources.tables import read_commits, read_languages
-
-    odd = f"{data_root}/odd"
-    commits, languages = read_commits(spark, odd), read_languages(spark, odd)
-    fused = feat.author_features(commits, languages, null_safe)
-    explicit = feat.author_features_explicit(commits, languages, null_safe)
-    assert fused.exceptAll(explicit).count() == 0 and explicit.exceptAll(fused).count() == 0
-
-
-def test_rename_features_ignores_absent_names(spark):
-    df = spark.createDataFrame([("a", 1, 2)], "Author string, `C#` long, Commit long")
-    assert feat.rename_features(df).columns == ["author", "csharp", "commits"]
+def test_hot_repository_is_split_in_the_feature_join(spark):
+    """With broadcasts off and low thresholds, the final plan splits the join's largest partition."""
+    commits = spark.range(60000).selectExpr(
+        "1L AS Commit", "concat('author', id) AS Author", "if(id % 3 < 2, 'o/hot', concat('o/r', id % 500)) AS repo")
+    languages = spark.range(501).selectExpr("if(id = 500, 'o/hot', concat('o/r', id)) AS repo_name", "'Go' AS Language")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        features = feat.author_features(commits, languages)
+        assert len(features.collect()) == 60000
+        assert "skew=true" in features._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def test_ensure_table_creates_once(spark, scratch_dir):

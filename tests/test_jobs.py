@@ -134,7 +134,7 @@ def test_cli_refresh_writes_all_tables(spark, small_dir, scratch_dir):
     (jobs.run_preview_features, jobs.PREVIEW_FEATURES_SQL),
 ])
 def test_split_summary_and_preview_match_sql(spark, sf_dir, job, sql):
-    from conftest import assert_matches_sql
+    from table_checks import assert_matches_sql
 
     assert_matches_sql(job(spark, sf_dir), sf_dir, sql)
 

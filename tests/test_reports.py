@@ -9,7 +9,7 @@ from authorlens.operators import feature_table as ft
 from authorlens.operators import language_reports as lr
 from authorlens.operators import segments as sg
 from authorlens.plans import reports as jobs
-from conftest import assert_matches_sql
+from table_checks import assert_matches_sql
 
 CASES = [
     (jobs.run_repo_activity, cr.REPO_ACTIVITY_SQL),

@@ -11,7 +11,7 @@ from authorlens.operators.features import AUTHOR_FEATURES_SQL
 from authorlens.plans import streams as jobs
 from authorlens.sources.tables import read_commits, read_languages
 from authorlens.streaming import commits as st
-from conftest import assert_matches_sql
+from table_checks import assert_matches_sql
 
 
 def _split_by_load_month(spark, data_dir, folder):
