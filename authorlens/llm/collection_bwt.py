@@ -73,7 +73,7 @@ def _shared_prefixes(order: np.ndarray, symbol: np.ndarray, shared: np.ndarray,
         low, high = order[places[same] - 1] + 1, order[places[same]] + 1
         down = np.argsort(-low)  # the stretches between pairs are then empty
         pairs = np.stack([low[down], high[down]], axis=1).ravel()
-        gaps[same[down]] = 1 + np.minimum.reduceat(np.concatenate([shared, [0]]), pairs)[::2]
+        gaps[same[down]] = 1 + np.minimum.reduceat(np.append(shared, np.int32(0)), pairs)[::2]
     return places, gaps
 
 

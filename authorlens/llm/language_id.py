@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authorlens.llm.arrow_text import flat, slices
-from authorlens.llm.passages import id_column, split_skew
+from authorlens.llm.passages import id_column
 from authorlens.llm.storage import stored
+from authorlens.operators.joins import split_skew
 from authorlens.sources.tables import table_path
 
 TRAINING_TEXTS = 4000   # labelled texts that the trigram models are fitted on

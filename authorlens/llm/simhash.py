@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authorlens.llm.components import connected
-from authorlens.llm.passages import id_column, sharded, split_skew
+from authorlens.llm.passages import id_column, sharded
 from authorlens.llm.storage import stored
+from authorlens.operators.joins import split_skew
 from authorlens.sources.tables import table_path
 
 SHINGLE = 3

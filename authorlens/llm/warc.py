@@ -21,8 +21,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authorlens.llm.passages import id_column, split_skew
+from authorlens.llm.passages import id_column
 from authorlens.llm.storage import stored
+from authorlens.operators.joins import split_skew
 from authorlens.sources.sinks import ensure_checkpoint_dir
 from authorlens.sources.tables import table_path
 
