@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from authorlens.defaults import CATEGORY_COLUMNS, LISTED_LANGUAGES
 from authorlens.functions.categories import category_column, language_category
 from authorlens.operators.features import AUTHOR_FEATURES_SQL, CATEGORY_CASE_SQL
+from authorlens.operators.joins import split_skew
 
 # Category columns in alphabetical order, the tie order of the primary-category rules.
 ALPHABETICAL_CATEGORIES = tuple(sorted(CATEGORY_COLUMNS))
@@ -205,3 +206,37 @@ SELECT a.category AS category_a, b.category AS category_b, CAST(count(*) AS BIGI
 FROM s a JOIN s b ON a.repo_name = b.repo_name AND a.category < b.category
 GROUP BY 1, 2
 """
+
+
+def language_switches(commits: DataFrame, languages: DataFrame) -> DataFrame:
+    """How many authors have one main language category in a year and which in the next.
+
+    A commit row counts for its repository's primary category. An author's
+    main category of a year has the most commits, ties to the alphabetically
+    first; years without commits have none. ``share`` is of all authors with
+    the same ``from_category`` who have a main category in ``year``.
+    """
+    primary = repo_primary_language(languages).filter(F.col("primary_category").isNotNull()).select(
+        F.col("repo_name").alias("repo"), F.col("primary_category").alias("category"))
+    rows = commits.filter(F.col("Author").isNotNull() & F.col("committed_month").isNotNull() & F.col("repo").isNotNull())
+    sums = rows.groupBy("Author", "repo", F.year("committed_month").alias("year")).agg(F.sum(F.coalesce("Commit", F.lit(0))).alias("n"))
+    per_year = split_skew(sums, primary, "repo").groupBy("Author", "year", "category").agg(F.sum("n").alias("n")).filter("n > 0")
+    main = per_year.groupBy("Author", "year").agg(F.min(F.struct((-F.col("n")).alias("n"), "category")).alias("best")).select(
+        "Author", "year", F.col("best.category").alias("to_category"))
+    before = main.select("Author", (F.col("year") + 1).alias("year"), F.col("to_category").alias("from_category"))
+    moves = main.join(before, ["Author", "year"]).groupBy("year", "from_category", "to_category").agg(F.count("*").alias("authors"))
+    everyone = F.sum("authors").over(Window.partitionBy("year", "from_category"))
+    return moves.select("year", "from_category", "to_category", "authors", (F.col("authors") / everyone).alias("share"))
+
+
+# Authors by main language category of one year and the next.
+LANGUAGE_SWITCHES_SQL = f"""
+WITH p AS ({REPO_PRIMARY_LANGUAGE_SQL}),
+s AS (SELECT c.Author, year(c.committed_month) AS y, p.primary_category AS cat, sum(coalesce(c."Commit", 0)) AS n
+      FROM repo_commits c JOIN p ON c.repo = p.repo_name
+      WHERE c.Author IS NOT NULL AND c.committed_month IS NOT NULL AND p.primary_category IS NOT NULL GROUP BY ALL),
+m AS (SELECT Author, y, arg_min(cat, (-n, cat)) AS cat FROM s GROUP BY Author, y HAVING max(n) > 0),
+t AS (SELECT b.y, a.cat AS f, b.cat AS t, count(*) AS n FROM m a JOIN m b ON a.Author = b.Author AND b.y = a.y + 1 GROUP BY ALL)
+SELECT CAST(y AS INT) AS year, f AS from_category, t AS to_category, n AS authors,
+  n / sum(n) OVER (PARTITION BY y, f) AS share FROM t
+"""

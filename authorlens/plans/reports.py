@@ -269,3 +269,9 @@ def run_repo_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled authors and their commits per repository and segment."""
     commits, _ = _tables(spark, data_dir)
     return sg.repo_segment_mix(commits, read_labelled(spark, data_dir))
+
+
+def run_language_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors moving from one main language category to another, year by year."""
+    commits, languages = _tables(spark, data_dir)
+    return lr.language_switches(commits, languages)
