@@ -2,7 +2,7 @@
 
 Each shard of runs that share anchors (see ``passages``) is sorted by building
 the Burrows-Wheeler transform of the whole collection column by column: every
-round puts one more byte before the newest suffix of each run, at the place
+round puts one more symbol before the newest suffix of each run, at the place
 that the transform itself gives, and updates the common-prefix lengths around
 it. Strings with a common prefix of ``window`` bytes are then neighbours, and
 the smallest document id among them is the one that keeps its copy.
@@ -23,28 +23,30 @@ from authorlens.sources.tables import table_path
 
 WINDOW = 50
 ANCHOR = 16
-END = 255
 
 
 def sort_collection(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All suffixes of all texts in order: text number, length, and prefix shared with the one before.
 
-    Equal suffixes stand in any order. A round reads the columns of the last
-    one in sequence and writes them anew with the added suffixes in place. The
-    byte 255, which UTF-8 never uses, stands before each text.
+    Symbols are numbers from 0. Equal suffixes stand in any order. A round
+    reads the columns of the last one in sequence and writes them anew with
+    the added suffixes in place.
     """
     texts, sizes = len(offsets) - 1, np.diff(offsets)
-    symbols = np.full(len(data) + texts + 1, END, np.uint8)
-    symbols[np.arange(len(data)) + np.repeat(np.arange(1, texts + 1), sizes)] = data
+    symbols = np.zeros(len(data) + texts + 1, np.int32)  # 0 stands before each text
+    symbols[np.arange(len(data)) + np.repeat(np.arange(1, texts + 1), sizes)] = data.astype(np.int32) + 1
     ends = offsets[1:] + np.arange(1, texts + 1)
     start = ends.astype(np.int32)
     before = symbols[start - 1]
     shared = np.zeros(texts, np.int32)
     newest = np.ones(texts, bool)
     for _ in range(int(sizes.max(initial=0))):
-        order = np.argsort(before, kind="stable")[: np.count_nonzero(before != END)]
+        order = np.flatnonzero(before)
+        order |= before[order].astype(np.int64) << 32
+        order.sort()
+        order &= 0xFFFFFFFF
         fresh = np.flatnonzero(newest[order])
-        places, gaps = _shared_prefixes(order, before[order], shared, fresh)
+        places, gaps = _shared_prefixes(symbols, start[order], fresh)
         added = start[order[fresh]] - 1
         newest = np.zeros(texts + len(order), bool)
         newest[texts + fresh] = True
@@ -58,22 +60,26 @@ def sort_collection(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
 
         before, start, shared = merged(before, symbols[added - 1]), merged(start, added), merged(shared, 0)
         shared[texts + places] = gaps
-    text = np.searchsorted(ends, start)
+    text = np.repeat(np.arange(texts), sizes + 1)[start - 1]
     return text, ends[text] - start, shared
 
 
-def _shared_prefixes(order: np.ndarray, symbol: np.ndarray, shared: np.ndarray, fresh: np.ndarray):
-    """Places of ``order`` beside an added suffix, and the prefix that each shares with the place before it."""
-    near = np.zeros(len(order) + 1, bool)
+def _shared_prefixes(symbols: np.ndarray, start: np.ndarray, fresh: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places beside an added suffix, and the prefix that each shares with the place before it.
+
+    ``start`` holds, in order, where each suffix goes on after its first symbol.
+    """
+    near = np.zeros(len(start) + 1, bool)
     near[fresh] = near[fresh + 1] = True
     places = np.flatnonzero(near[:-1])
     gaps = np.zeros(len(places), np.int32)
-    same = np.flatnonzero((places > 0) & (symbol[places] == symbol[places - 1]))
-    if len(same):
-        low, high = order[places[same] - 1] + 1, order[places[same]] + 1
-        down = np.argsort(-low)  # the stretches between pairs are then empty
-        pairs = np.stack([low[down], high[down]], axis=1).ravel()
-        gaps[same[down]] = 1 + np.minimum.reduceat(np.append(shared, np.int32(0)), pairs)[::2]
+    same = np.flatnonzero(places > 0)
+    one, other = start[places[same] - 1] - 1, start[places[same]] - 1
+    while len(same):
+        symbol = symbols[one]
+        go = np.flatnonzero((symbol == symbols[other]) & (symbol > 0))
+        same, one, other = same[go], one[go] + 1, other[go] + 1
+        gaps[same] += 1
     return places, gaps
 
 
@@ -89,18 +95,37 @@ def _may_match(data: np.ndarray, offsets: np.ndarray, copies: np.ndarray, size:
     return np.unique(np.concatenate([text[order[same]], text[order[same + 1]], np.flatnonzero(copies > 1)]))
 
 
+def _in_phases(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text as ``width`` sequences of ``width``-byte symbols, one for each first byte: symbols, offsets, sizes.
+
+    A string of a multiple of ``width`` bytes is then a string of whole
+    symbols in just one sequence, and the rounds are fewer by ``width``.
+    """
+    packed = np.append(data, np.zeros(width, np.uint8)).astype(np.int64)
+    grams = sum(packed[i: len(data) + i] << (8 * (width - 1 - i)) for i in range(width))
+    phase = np.tile(np.arange(width), len(offsets) - 1)
+    sizes = np.maximum(np.repeat(np.diff(offsets), width) - phase, 0) // width
+    cuts = np.concatenate([[0], np.cumsum(sizes)])
+    at = np.repeat(np.repeat(offsets[:-1], width) + phase - width * cuts[:-1], sizes) + width * np.arange(cuts[-1])
+    return np.unique(grams[at], return_inverse=True)[1], cuts, sizes
+
+
 def _first_holders(window: int):
+    width = max(n for n in range(1, 8) if window % n == 0)
+
     def index(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         rows = rows.take(pa.array(_may_match(*flat(rows.column("body").combine_chunks()), rows.column("copies").to_numpy(), 32)))
         if not rows.num_rows:
             return
         data, offsets = flat(rows.column("body").combine_chunks())
         docs, copies = rows.column("doc").to_numpy(), rows.column("copies").to_numpy()
-        text, length, shared = sort_collection(data, offsets)
-        starts = np.flatnonzero(shared < window)
+        symbols, cuts, sizes = _in_phases(data, offsets, width)
+        sequence, length, shared = sort_collection(symbols, cuts)
+        text, phase = np.divmod(sequence, width)
+        starts = np.flatnonzero(shared < window // width)
         low = np.repeat(np.minimum.reduceat(docs[text], starts), np.diff([*starts, len(text)]))
-        full = length >= window
-        text, low, at = text[full], low[full], (offsets[text + 1] - length)[full]
+        full = length >= window // width
+        text, low, at = text[full], low[full], (offsets[text] + phase + width * (sizes[sequence] - length))[full]
         down = np.argsort(at)
         text, low, at = text[down], low[down], at[down]
         edge = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (low[1:] != low[:-1])]))
@@ -144,7 +169,7 @@ def remove_earlier_strings(docs: DataFrame, id_col: str = "doc_id", text_col: st
     result. Other columns are ignored.
     """
     texts = docs.select(id_column(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
-    ranges = repeated_ranges(texts, Windows(window, ANCHOR, False), _first_holders(window), several_docs=True)
+    ranges = repeated_ranges(texts, Windows(window, ANCHOR, False), _first_holders(window), several_docs=True, block=1 << 19)
     kept = texts.join(ranges, "doc", "left").mapInArrow(_kept, "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
     return kept.withColumnRenamed("doc", id_col)
 

@@ -197,20 +197,20 @@ def repeated_ranges(docs: DataFrame, w: Windows, index: Callable, several_docs:
     """
     runs = docs.filter(F.length("text") > 0).mapInArrow(_runs(w), RUN_SCHEMA)
     times = F.count("*") if several_docs else F.sum("seen")
-    again = runs.groupBy("anchor").agg(times.alias("times")).filter("times > 1").select("anchor", (F.col("times") > HOT_RUNS).alias("hot"))
+    again = stored(runs.groupBy("anchor").agg(times.alias("times")).filter("times > 1").select("anchor", (F.col("times") > HOT_RUNS).alias("hot")))
     hits = stored(split_skew(runs.drop("seen"), again, "anchor", "inner"))
     firsts = hits.groupBy("run").agg(F.min(F.struct("doc", "start", "n", "anchor", "hot")).alias("first"), F.count("*").cast("int").alias("copies"))
-    wanted = firsts.select("first.*", "run", "copies").groupBy("doc").agg(F.collect_list(F.struct("anchor", "run", "start", "n", "copies", "hot")).alias("runs"))
+    wanted = stored(firsts.select("first.*", "run", "copies")).groupBy("doc").agg(F.collect_list(F.struct("anchor", "run", "start", "n", "copies", "hot")).alias("runs"))
     bodies = stored(docs.join(wanted, "doc").mapInArrow(_bodies(w), "route long, run long, place int, copies int, doc long, body binary"))
-    cold = (bodies.filter("body is not null").repartition("route").sortWithinPartitions("route")
-            .mapInArrow(sharded(index, block), "run long, begin int, end int, low long"))
+    cold = stored(bodies.filter("body is not null").repartition("route").sortWithinPartitions("route")
+                  .mapInArrow(sharded(index, block), "run long, begin int, end int, low long"))
     single = bodies.filter("body is null").drop("body")
     windows = single.groupBy("route").agg(F.sum("copies").alias("total"), F.min("doc").alias("low")).filter("total > 1")
     hot = split_skew(single, windows, "route", "inner").select("run", F.col("place").alias("begin"), (F.col("place") + w.window).alias("end"), "low")
     found = split_skew(hits.select("run", "doc", "start"), cold.union(hot), "run", "inner")
     if several_docs:
         found = found.filter("low < doc")
-    return found.groupBy("doc").agg(F.collect_list(F.struct((F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end"))).alias("ranges"))
+    return stored(found.groupBy("doc").agg(F.collect_list(F.struct((F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end"))).alias("ranges")))
 
 
 def id_column(name: str) -> Column:

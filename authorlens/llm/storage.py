@@ -13,8 +13,11 @@ def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` as a table under the session's checkpoint folder and read it back.
 
     Later steps then start from the files: nothing is computed twice, and a
-    lost executor costs only its own tasks.
+    lost executor costs only its own tasks. Spark deletes the shuffle files of
+    finished steps only after the driver has collected its garbage, which an
+    idle driver may not do for half an hour, so it is asked to.
     """
     path = f"{ensure_checkpoint_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
