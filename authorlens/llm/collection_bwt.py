@@ -169,7 +169,7 @@ def remove_earlier_strings(docs: DataFrame, id_col: str = "doc_id", text_col: st
     result. Other columns are ignored.
     """
     texts = docs.select(id_column(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
-    ranges = repeated_ranges(texts, Windows(window, ANCHOR, False), _first_holders(window), several_docs=True, block=1 << 19)
+    ranges = repeated_ranges(texts, Windows(window, ANCHOR, False), _first_holders(window), several_docs=True, block=1 << 18)
     kept = texts.join(ranges, "doc", "left").mapInArrow(_kept, "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
     return kept.withColumnRenamed("doc", id_col)
 

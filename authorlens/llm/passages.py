@@ -34,7 +34,7 @@ NULL_ID = (1 << 63) - 1
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
 BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
-RUN_SCHEMA = "anchor long, run long, doc long, start int, n int, seen int"
+RUN_SCHEMA = "anchor long, run long, doc long, start int, n int"
 
 
 @dataclass(frozen=True)
@@ -81,8 +81,8 @@ def units(data: np.ndarray, offsets: np.ndarray, words: bool, hasher: Hasher):
     return hasher.spans(codes, starts, ends), cuts, starts, ends
 
 
-def anchored_runs(codes: np.ndarray, cuts: np.ndarray, w: Windows):
-    """Runs as (text number, first window, windows, anchor, times the anchor occurs in the run)."""
+def anchored_runs(codes: np.ndarray, cuts: np.ndarray, w: Windows, count: bool = False):
+    """Runs as (text number, first window, windows, anchor, times the anchor occurs in the run: 1 unless ``count``)."""
     none = np.zeros(0, np.int64)
     total = len(codes) - w.window + 1
     if total <= 0:
@@ -113,6 +113,8 @@ def anchored_runs(codes: np.ndarray, cuts: np.ndarray, w: Windows):
     inside = starts < ends[text]
     starts, n, text = starts[inside], n[inside], text[inside]
     anchors = low[starts]
+    if not count:
+        return text, starts, n, anchors, np.ones_like(n)
     spread = n + span - 1
     before = np.cumsum(spread) - spread
     at = np.arange(spread.sum()) + np.repeat(starts - before, spread)
@@ -120,20 +122,29 @@ def anchored_runs(codes: np.ndarray, cuts: np.ndarray, w: Windows):
     return text, starts, n, anchors, seen
 
 
+def _anchors(w: Windows, count: bool) -> Callable:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher()
+        for batch in slices(batches, "text"):
+            codes, cuts, _, _ = units(*flat(batch.column("text")), w.words, hasher)
+            _, _, _, anchors, seen = anchored_runs(codes, cuts, w, count)
+            yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(seen.astype(np.int32))], ["anchor", "seen"])
+    return find
+
+
 def _runs(w: Windows) -> Callable:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in slices(batches, "text"):
-            data, offsets = flat(batch.column("text"))
-            codes, cuts, _, _ = units(data, offsets, w.words, hasher)
-            text, starts, n, anchors, seen = anchored_runs(codes, cuts, w)
+            codes, cuts, _, _ = units(*flat(batch.column("text")), w.words, hasher)
+            text, starts, n, anchors, _ = anchored_runs(codes, cuts, w)
             if len(text):
                 keys = hasher.spans(codes, starts, starts + n + w.window - 1)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(anchors.view(np.int64)), pa.array(keys.view(np.int64)),
                     batch.column("doc").take(pa.array(text)),
-                    *(pa.array(x.astype(np.int32)) for x in (starts - cuts[text], n, seen)),
-                ], ["anchor", "run", "doc", "start", "n", "seen"])
+                    *(pa.array(x.astype(np.int32)) for x in (starts - cuts[text], n)),
+                ], ["anchor", "run", "doc", "start", "n"])
     return find
 
 
@@ -195,10 +206,11 @@ def repeated_ranges(docs: DataFrame, w: Windows, index: Callable, several_docs:
     ``several_docs``: a window counts from the second document on, in id
     order; otherwise every place of a string that occurs twice counts.
     """
-    runs = docs.filter(F.length("text") > 0).mapInArrow(_runs(w), RUN_SCHEMA)
+    full = docs.filter(F.length("text") > 0)
+    anchors = full.select("text").mapInArrow(_anchors(w, count=not several_docs), "anchor long, seen int")
     times = F.count("*") if several_docs else F.sum("seen")
-    again = stored(runs.groupBy("anchor").agg(times.alias("times")).filter("times > 1").select("anchor", (F.col("times") > HOT_RUNS).alias("hot")))
-    hits = stored(split_skew(runs.drop("seen"), again, "anchor", "inner"))
+    again = stored(anchors.groupBy("anchor").agg(times.alias("times")).filter("times > 1").select("anchor", (F.col("times") > HOT_RUNS).alias("hot")))
+    hits = stored(split_skew(full.mapInArrow(_runs(w), RUN_SCHEMA), again, "anchor", "inner"))
     firsts = hits.groupBy("run").agg(F.min(F.struct("doc", "start", "n", "anchor", "hot")).alias("first"), F.count("*").cast("int").alias("copies"))
     wanted = stored(firsts.select("first.*", "run", "copies")).groupBy("doc").agg(F.collect_list(F.struct("anchor", "run", "start", "n", "copies", "hot")).alias("runs"))
     bodies = stored(docs.join(wanted, "doc").mapInArrow(_bodies(w), "route long, run long, place int, copies int, doc long, body binary"))
