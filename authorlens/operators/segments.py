@@ -63,16 +63,16 @@ def _desc_nulls_last(c: str) -> list[Column]:
     return [F.col(c).isNull(), F.bitwise_not(F.col(c))]
 
 
-def best_row_per_author(labelled: DataFrame) -> DataFrame:
+def best_row_per_author(labelled: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Each author's highest-salary row, ties by commits, repositories, languages
-    (descending), cluster ascending with NULL last, then name."""
+    (descending), cluster ascending with NULL last, then name; per value of ``by``."""
     keys = (_desc_nulls_last("Estimated_Salary") + _desc_nulls_last("commits")
             + _desc_nulls_last("repo_count") + _desc_nulls_last("languages")
             + _asc_nulls_last("cluster") + _asc_nulls_last("Cluster_Name"))
     rest = [c for c in LABELLED_COLUMNS if c != "author"]
     key = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)], *[F.col(c).alias(c) for c in rest])
-    return (labelled.groupBy("author").agg(F.min(key).alias("r"))
-            .select("author", *[F.col(f"r.{c}").alias(c) for c in rest]))
+    return (labelled.groupBy(*by, "author").agg(F.min(key).alias("r"))
+            .select(*by, "author", *[F.col(f"r.{c}").alias(c) for c in rest]))
 
 
 def _rank_order() -> list[Column]:
@@ -80,11 +80,11 @@ def _rank_order() -> list[Column]:
 
 
 def author_leaderboard(labelled: DataFrame, n: int = LEADERBOARD_SIZE,
-                       hidden=HIDDEN_SEGMENTS) -> DataFrame:
-    """Top ``n`` authors per visible segment, one row per author, ties included."""
-    best = best_row_per_author(labelled)
+                       hidden=HIDDEN_SEGMENTS, by: tuple[str, ...] = ()) -> DataFrame:
+    """Top ``n`` authors per visible segment, one row per author, ties included; per value of ``by``."""
+    best = best_row_per_author(labelled, by)
     visible = best.filter(F.col("Cluster_Name").isNotNull() & ~F.col("Cluster_Name").isin(*hidden))
-    w = Window.partitionBy("Cluster_Name").orderBy(*_rank_order())
+    w = Window.partitionBy(*by, "Cluster_Name").orderBy(*_rank_order())
     return (visible.withColumn("Rank", F.rank().over(w))
             .filter(F.col("Rank") <= n)
             .withColumn("Rank", F.col("Rank").cast("bigint")))

@@ -1,8 +1,8 @@
 """Report and check jobs over a folder of Parquet tables.
 
 Each ``run_*`` function takes a session and the folder holding
-``repo_commits``, ``repo_languages``, ``feature_rows`` and
-``labelled_authors`` and returns the report as a DataFrame. Jobs that route
+``repo_commits``, ``repo_languages``, ``feature_rows``, ``labelled_authors``
+and ``labelled_runs`` and returns the report as a DataFrame. Jobs that route
 rows to tables write them under a fresh run folder of the output root (see
 ``authorlens.sources.sinks.output_root``) and return what they wrote, read
 back from those tables.
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from authorlens.operators import commit_reports as cr
 from authorlens.operators import feature_table as ft
 from authorlens.operators import language_reports as lr
+from authorlens.operators import segment_runs as sr
 from authorlens.operators import segments as sg
 from authorlens.operators.features import author_features
 from authorlens.session import configure
@@ -26,6 +27,7 @@ from authorlens.sources.tables import (
     read_commits,
     read_feature_rows,
     read_labelled,
+    read_labelled_runs,
     read_languages,
 )
 
@@ -275,3 +277,21 @@ def run_language_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authors moving from one main language category to another, year by year."""
     commits, languages = _tables(spark, data_dir)
     return lr.language_switches(commits, languages)
+
+
+def run_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's segment per clustering run, and since when it has held."""
+    configure(spark)
+    return sr.segment_history(read_labelled_runs(spark, data_dir))
+
+
+def run_leaderboard_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed on the leaderboard with each clustering run."""
+    configure(spark)
+    return sr.leaderboard_changes(read_labelled_runs(spark, data_dir))
+
+
+def run_candidate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each labelled author mostly commits, and how recently."""
+    commits, _ = _tables(spark, data_dir)
+    return sr.candidate_profiles(read_labelled(spark, data_dir), commits)

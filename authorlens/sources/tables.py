@@ -50,6 +50,8 @@ LABELLED_SCHEMA = T.StructType([
     T.StructField("Estimated_Salary", T.LongType()),
 ])
 
+LABELLED_RUNS_SCHEMA = T.StructType(LABELLED_SCHEMA.fields + [T.StructField("labelled_at", T.TimestampType())])
+
 LABELLED_COLUMNS = tuple(f.name for f in LABELLED_SCHEMA.fields)
 FEATURE_ROW_COLUMNS = tuple(f.name for f in FEATURE_ROWS_SCHEMA.fields)
 
@@ -84,3 +86,8 @@ def read_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment labels written by the clustering step."""
     return read_table(spark, table_path(data_dir, "labelled_authors"), LABELLED_SCHEMA)
+
+
+def read_labelled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment labels of every clustering run, with the time of the run."""
+    return read_table(spark, table_path(data_dir, "labelled_runs"), LABELLED_RUNS_SCHEMA)

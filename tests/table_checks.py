@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = (
-    "repo_commits", "repo_languages", "feature_rows", "labelled_authors",
+    "repo_commits", "repo_languages", "feature_rows", "labelled_authors", "labelled_runs",
     "part", "lineitem", "orders", "customer",
 )
 

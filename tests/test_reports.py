@@ -7,6 +7,7 @@ import pytest
 from authorlens.operators import commit_reports as cr
 from authorlens.operators import feature_table as ft
 from authorlens.operators import language_reports as lr
+from authorlens.operators import segment_runs as sr
 from authorlens.operators import segments as sg
 from authorlens.plans import reports as jobs
 from table_checks import assert_matches_sql
@@ -45,6 +46,9 @@ CASES = [
     (jobs.run_check_labelled_rows, sg.CHECK_LABELLED_ROWS_SQL),
     (jobs.run_segment_language_mix, sg.SEGMENT_LANGUAGE_MIX_SQL),
     (jobs.run_repo_segment_mix, sg.REPO_SEGMENT_MIX_SQL),
+    (jobs.run_segment_history, sr.SEGMENT_HISTORY_SQL),
+    (jobs.run_leaderboard_changes, sr.LEADERBOARD_CHANGES_SQL),
+    (jobs.run_candidate_profiles, sr.CANDIDATE_PROFILES_SQL),
 ]
 
 
