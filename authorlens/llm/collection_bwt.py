@@ -95,14 +95,19 @@ def _may_match(data: np.ndarray, offsets: np.ndarray, copies: np.ndarray, size:
     return np.unique(np.concatenate([text[order[same]], text[order[same + 1]], np.flatnonzero(copies > 1)]))
 
 
-def _in_phases(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _in_phases(data: np.ndarray, offsets: np.ndarray, half: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text as ``width`` sequences of ``width``-byte symbols, one for each first byte: symbols, offsets, sizes.
 
     A string of a multiple of ``width`` bytes is then a string of whole
     symbols in just one sequence, and the rounds are fewer by ``width``.
+    ``half`` bytes fit in a number; a symbol is one such number or two.
     """
+    size = len(data) + width - half
     packed = np.append(data, np.zeros(width, np.uint8)).astype(np.int64)
-    grams = sum(packed[i: len(data) + i] << (8 * (width - 1 - i)) for i in range(width))
+    grams = sum(packed[i: size + i] << (8 * (half - 1 - i)) for i in range(half))
+    if width > half:
+        ranks = np.unique(grams, return_inverse=True)[1]
+        grams = ranks[:-half] * size + ranks[half:]
     phase = np.tile(np.arange(width), len(offsets) - 1)
     sizes = np.maximum(np.repeat(np.diff(offsets), width) - phase, 0) // width
     cuts = np.concatenate([[0], np.cumsum(sizes)])
@@ -111,7 +116,8 @@ def _in_phases(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nd
 
 
 def _first_holders(window: int):
-    width = max(n for n in range(1, 8) if window % n == 0)
+    half = max(n for n in range(1, 8) if window % n == 0)
+    width = half if window % (2 * half) else 2 * half
 
     def index(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         rows = rows.take(pa.array(_may_match(*flat(rows.column("body").combine_chunks()), rows.column("copies").to_numpy(), 32)))
@@ -119,7 +125,7 @@ def _first_holders(window: int):
             return
         data, offsets = flat(rows.column("body").combine_chunks())
         docs, copies = rows.column("doc").to_numpy(), rows.column("copies").to_numpy()
-        symbols, cuts, sizes = _in_phases(data, offsets, width)
+        symbols, cuts, sizes = _in_phases(data, offsets, half, width)
         sequence, length, shared = sort_collection(symbols, cuts)
         text, phase = np.divmod(sequence, width)
         starts = np.flatnonzero(shared < window // width)
