@@ -129,10 +129,12 @@ def _first_holders(window: int):
         sequence, length, shared = sort_collection(symbols, cuts)
         text, phase = np.divmod(sequence, width)
         starts = np.flatnonzero(shared < window // width)
-        low = np.repeat(np.minimum.reduceat(docs[text], starts), np.diff([*starts, len(text)]))
+        low = np.repeat(np.minimum.reduceat(docs[text], starts), np.diff(starts, append=len(text)))
         full = length >= window // width
         text, low, at = text[full], low[full], (offsets[text] + phase + width * (sizes[sequence] - length))[full]
-        down = np.argsort(at)
+        down = np.full(len(data), -1)  # each byte starts one suffix at most
+        down[at] = np.arange(len(at))
+        down = down[down >= 0]
         text, low, at = text[down], low[down], at[down]
         edge = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (low[1:] != low[:-1])]))
         last = np.concatenate([edge[1:], [len(at)]]) - 1
