@@ -131,10 +131,10 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray], id_
         id_col, "language", "confidence", (~F.col("blank") & (F.col("language") != UNKNOWN)).alias("kept"))
 
 
-def document_languages(docs: DataFrame) -> DataFrame:
+def document_languages(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Languages of documents whose ``lang`` is the declared one and whose ``source`` acts as the host."""
-    model = fit(docs.select(id_column("doc_id").alias("doc"), F.col("text").cast("string").alias("text"), F.col("lang").alias("label")))
-    return identify_languages(docs, model, declared=F.col("lang"), host=F.col("source"))
+    model = fit(docs.select(id_column(id_col).alias("doc"), F.col("text").cast("string").alias("text"), F.col("lang").alias("label")))
+    return identify_languages(docs, model, id_col, declared=F.col("lang"), host=F.col("source"))
 
 
 def run_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

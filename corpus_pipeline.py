@@ -20,32 +20,45 @@ from authorlens.llm.vocabulary import tokenizer_file
 from authorlens.sources.tables import table_path
 
 
-def _with_text(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``docs`` with the texts of ``texts`` (doc_id, text) and their lengths in place of its own."""
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return docs.drop("text", "n_chars").join(texts.withColumn("n_chars", length), "doc_id").select(docs.columns)
+ROW = "row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row, as ids may be null or repeat. It is written once, so that all reads agree."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def _with_text(rows: DataFrame, texts: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of ``rows`` with the texts of ``texts`` (key, text) and their lengths in place of its own."""
+    length = F.length("text").cast(rows.schema["n_chars"].dataType)
+    return rows.drop("text", "n_chars").join(texts.withColumn("n_chars", length), ROW).select(columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without text or in no known language."""
-    return docs.join(document_languages(docs).filter("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    rows = _keyed(docs)
+    return rows.join(document_languages(rows, ROW).filter("kept").select(ROW), ROW, "left_semi").select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies."""
-    first = link_near_copies(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each group of near copies, that with the least id; a null id comes last."""
+    rows = _keyed(docs)
+    groups = link_near_copies(rows, ROW).select(ROW, "component_id").join(rows.select(ROW, "doc_id"), ROW)
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", ROW)).alias("first"))
+    return rows.join(first.select(f"first.{ROW}"), ROW, "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 35 words and more that stand elsewhere too; other texts stay as they are."""
-    kept = remove_repeated_passages(docs)
-    return _with_text(docs, kept.select("doc_id", F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text")).alias("text")))
+    rows = _keyed(docs)
+    kept = remove_repeated_passages(rows, ROW)
+    return _with_text(rows, kept.select(ROW, F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text")).alias("text")), docs.columns)
 
 
 def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a mark."""
-    return _with_text(docs, scan_secrets(docs).select("doc_id", F.col("redacted").alias("text")))
+    rows = _keyed(docs)
+    return _with_text(rows, scan_secrets(rows, ROW).select(ROW, F.col("redacted").alias("text")), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

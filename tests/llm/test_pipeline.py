@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import corpus_pipeline
+from authorlens.llm.fm_index import remove_repeated_passages
 
 
 def test_stages_keep_the_columns_and_take_effect(spark, small_dir):
@@ -35,3 +36,16 @@ def test_empty_corpus(spark, small_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, small_dir)
         assert docs.count() == 0
+
+
+def test_repeated_rows_keep_one_text_and_null_ids_stay(spark, small_dir):
+    docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet"))
+    own = remove_repeated_passages(docs).filter("n_removed = 0 and length(text) > 2000").select("doc_id")
+    twice, *others = docs.filter("lang = 'en'").join(own, "doc_id").select(docs.columns).orderBy("doc_id").limit(3).collect()
+    nameless = [(None, *row[1:]) for row in others]
+    docs = docs.join(spark.createDataFrame([(r.doc_id,) for r in others], "doc_id long"), "doc_id", "left_anti").select(docs.columns)
+    docs = docs.union(spark.createDataFrame([tuple(twice), *nameless], docs.schema))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, small_dir).cache()
+    assert [len(r.text) > 1000 for r in docs.filter(docs.doc_id == twice.doc_id).collect()] == [True]
+    assert len({r.text[:200] for r in docs.filter("doc_id is null").collect()}) == 2
