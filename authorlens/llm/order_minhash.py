@@ -42,10 +42,8 @@ def slots(text: str) -> np.ndarray:
     while size < KMER:
         codes = codes[:-size] * np.uint64(pow(FACTOR, size, 1 << 64)) + codes[size:]
         size *= 2
-    # One sort by k-mer and then by place, which takes the low bits of the hash.
-    places = np.uint64((1 << len(codes).bit_length()) - 1)
-    ranked = np.sort((codes & ~places) | np.arange(len(codes), dtype=np.uint64))
-    order, ranked = (ranked & places).astype(np.int64), ranked & ~places
+    order = np.argsort(codes, kind="stable")  # by k-mer and then by place
+    ranked = codes[order]
     again = np.flatnonzero(ranked[1:] == ranked[:-1]) + 1
     if len(again):
         new = np.ones(len(again), bool)

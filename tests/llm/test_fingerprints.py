@@ -20,6 +20,13 @@ def test_likeness_follows_edits_and_order():
     assert likeness(slots(""), slots("")) == 1 and likeness(slots(""), slots("a")) == 0 == likeness(slots("b"), slots("a"))
 
 
+def test_near_copies_of_any_length_are_alike():
+    rng = random.Random(3)
+    text = "".join(rng.choices("abcdefgh ", k=4200))
+    for length in (1030, 2054, 4102):
+        assert likeness(slots(text[:length - 8]), slots(text[:length + 8])) > 0.8
+
+
 def test_rows_match_their_definition(spark):
     rng = random.Random(2)
     texts = [None, "", "é", "same text here", "same text here", "🙂" * 9] + ["".join(rng.choices("ab é\n", k=rng.randrange(400))) for _ in range(90)]
