@@ -23,8 +23,8 @@ KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# A wider credential context than ASSIGN: more names, any visible characters in the value.
-CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|credentials?|private[_-]?key)["']?\s{0,8}(?:[:=]{1,2}|=>)\s{0,8}(?:"([^"\s]{6,})"|'([^'\s]{6,})'|([^\s"',;<>]{6,}))""", re.ASCII | re.IGNORECASE)
+# A wider credential context than ASSIGN: more names, any visible characters in the value, and blanks if it is quoted.
+CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|credentials?|private[_-]?key)["']?\s*+(?:[:=]{1,2}|=>)\s*+(?:"([^"\r\n]{6,})"|'([^'\r\n]{6,})'|([^\s"',;<>]{6,}))""", re.ASCII | re.IGNORECASE)
 CONTEXT_HINTS = ("pass", "pwd", "secret", "token", "key", "credential")
 
 # Words common in passwords, most frequent first.
