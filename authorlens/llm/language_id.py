@@ -21,7 +21,7 @@ from authorlens.llm.storage import stored
 from authorlens.operators.joins import split_skew
 from authorlens.sources.tables import table_path
 
-TRAINING_TEXTS = 4000   # labelled texts that the trigram models are fitted on
+TRAINING_TEXTS = 4000   # labelled texts of each language that its trigram model is fitted on, about
 LEAST_TEXTS = 5         # labelled texts that a language needs to be known
 BUCKETS = 1 << 14
 UNSEEN = 0.05           # count given to trigrams that a language's sample lacks
@@ -47,11 +47,16 @@ def trigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 def fit(texts: DataFrame, label: str = "label") -> tuple[list[str], np.ndarray]:
     """Languages, ``und`` last, and log-likelihoods (buckets x languages) from labelled texts (doc, text, label).
 
-    Uses the ``TRAINING_TEXTS`` rows with the least hash of their ids. A text
-    counts a trigram once, so that junk which repeats itself teaches little.
+    A language is known if ``LEAST_TEXTS`` rows of the whole table have its
+    label. Its model is fitted on all of them or, if there are more, on about
+    ``TRAINING_TEXTS`` with the least hashes. A text counts a trigram once, so
+    that junk which repeats itself teaches little.
     """
-    chosen = texts.filter(F.col(label).isNotNull()).select("doc").orderBy(F.xxhash64("doc"), "doc").limit(TRAINING_TEXTS)
-    sample = texts.join(F.broadcast(chosen.distinct()), "doc", "left_semi").filter(F.col(label).isNotNull())
+    labelled = texts.filter(F.col(label).isNotNull())
+    held = labelled.groupBy(label).agg(F.count("*").alias("held")).filter(F.col("held") >= LEAST_TEXTS)
+    known = sorted(r[0] for r in held.collect())
+    draw = F.shiftrightunsigned(F.xxhash64("doc", "text"), 11) / F.lit(2.0**53)
+    sample = labelled.join(F.broadcast(held), label).filter(draw * F.col("held") < TRAINING_TEXTS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -62,10 +67,9 @@ def fit(texts: DataFrame, label: str = "label") -> tuple[list[str], np.ndarray]:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names[keys // BUCKETS], pa.string()), pa.array(keys % BUCKETS), pa.array(n)], ["label", "bucket", "n"])
 
-    known = sorted(r[0] for r in sample.groupBy(label).count().filter(F.col("count") >= LEAST_TEXTS).collect())
     counts = sample.select("text", F.col(label).alias("label")).mapInArrow(count, "label string, bucket long, n long")
     totals = np.zeros((BUCKETS, len(known) + 1))
-    for row in counts.filter(F.col("label").isin(known)).groupBy("label", "bucket").agg(F.sum("n").alias("n")).toLocalIterator():
+    for row in counts.groupBy("label", "bucket").agg(F.sum("n").alias("n")).toLocalIterator():
         totals[row.bucket, known.index(row.label)] = row.n
     totals[:, -1] = totals.sum() / BUCKETS
     return [*known, UNKNOWN], np.log((totals + UNSEEN) / (totals + UNSEEN).sum(axis=0))

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from authorlens.llm import language_id
 from authorlens.llm.language_id import document_languages, fit, identify_languages
 
 
@@ -31,5 +32,12 @@ def test_page_evidence_decides_short_texts_and_odd_rows(spark):
     assert not found[3][1] and not found[4][1] and found[6] == ("und", False)
 
 
+def test_rare_languages_are_known_in_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "TRAINING_TEXTS", 40)
+    rows = [(i, f"the and that with {i}", "en", "a") for i in range(2000)] + [(3000 + i, "και το να είναι", "el", "a") for i in range(6)]
+    got = document_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {(r.language, r.kept) for r in got.filter("doc_id >= 3000").collect()} == {("el", True)}
+
+
 def test_empty_table(spark):
     assert document_languages(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).collect() == []
