@@ -3,12 +3,14 @@
 A value that stands where a credential is expected gets a guess cost: the
 least number of bits over all ways to cut it into common words, dates,
 repeats, keyboard walks and spans to be tried by brute force. A value that
-costs ``GUESS_BITS`` or more is taken for a real secret, not for prose.
+costs ``GUESS_BITS`` or more is taken for a real secret, not for prose. Words
+are ranked by how many texts of the corpus hold them.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from math import log2
 
@@ -23,8 +25,9 @@ KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
+# "pass" also ends ordinary words (compass, bypass), which name no credential; "dbpass" does.
 # A wider credential context than ASSIGN: more names, any visible characters in the value, and blanks if it is quoted.
-CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|credentials?|private[_-]?key)["']?\s*+(?:[:=]{1,2}|=>)\s*+(?:"([^"\r\n]{6,})"|'([^'\r\n]{6,})'|([^\s"',;<>]{6,}))""", re.ASCII | re.IGNORECASE)
+CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)|(?<!com)(?<!by)(?<!tres)(?<!sur)(?<!over)(?<!under)pass|pwd|secret|token|api[_-]?key|credentials?|private[_-]?key)["']?\s*+(?:[:=]{1,2}|=>)\s*+(?:"([^"\r\n]{6,})"|'([^'\r\n]{6,})'|([^\s"',;<>]{6,}))""", re.ASCII | re.IGNORECASE)
 CONTEXT_HINTS = ("pass", "pwd", "secret", "token", "key", "credential")
 
 # Words common in passwords, most frequent first.
@@ -39,7 +42,10 @@ king queen prince knight soccer hockey tennis guitar music rock metal coffee coo
 chocolate cheese pepper ginger apple banana cherry peanut butter sugar honey baby girl
 boy man woman mother father sister brother friend family heart forever never please""".split()
 RANK = {word: rank for rank, word in enumerate(WORDS, 1)}
-LONGEST_WORD = max(map(len, WORDS))
+LONGEST_WORD = 40
+COMMON_WORDS = 100_000  # ranked words of a corpus: a bounded table that every task gets
+LEAST_TEXTS = 5         # texts that hold a common word
+WORD = re.compile(r"[^\W\d_]{3,}")
 KEYBOARD = ("`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./")
 PLACE = {key: (row, column) for row, keys in enumerate(KEYBOARD) for column, key in enumerate(keys)}
 LOOKALIKE = str.maketrans("013457@$!", "oieastasi")
@@ -55,7 +61,7 @@ def _near(a: str, b: str) -> bool:
     return abs(row - other) <= 1 and abs(column - place) <= 1 and a != b
 
 
-def guess_bits(value: str) -> float:
+def guess_bits(value: str, ranks: dict[str, int] = RANK) -> float:
     """Least bits to guess ``value`` over all its segmentations; every further segment costs one more bit."""
     low = value.lower() if len(value.lower()) == len(value) else value
     plain, n = low.translate(LOOKALIKE), len(value)
@@ -73,9 +79,9 @@ def guess_bits(value: str) -> float:
         if end - walk >= 4:
             best[end] = min(best[end], best[walk] + 1 + log2(len(PLACE)) + 1.5 * (end - walk))
         for begin in range(max(0, end - LONGEST_WORD), end - 2):
-            rank = RANK.get(low[begin:end]) or RANK.get(plain[begin:end])
+            rank = ranks.get(low[begin:end]) or ranks.get(plain[begin:end])
             if rank:
-                changed = (value[begin:end] != low[begin:end]) + (low[begin:end] not in RANK)
+                changed = (value[begin:end] != low[begin:end]) + (low[begin:end] not in ranks)
                 best[end] = min(best[end], best[begin] + 1 + log2(rank) + 2 * changed)
         if value[at].isdigit():
             for size in (4, 8, 10):
@@ -84,7 +90,32 @@ def guess_bits(value: str) -> float:
     return best[n]
 
 
-def find_secrets(text: str | None, least_bits: float = GUESS_BITS) -> list[tuple[int, int, int]]:
+def common_words(texts: DataFrame) -> dict[str, int]:
+    """Ranks of the words that most of ``texts`` (text) hold, and of those common in passwords.
+
+    Words in credentials don't count, so that no secret makes itself guessable.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = Counter()
+        batch_of = lambda: pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.string()), pa.array(held.values(), pa.int64())], ["word", "n"])
+        for batch in batches:
+            for text in batch.column("text").to_pylist():
+                low = (text or "").lower()
+                if any(hint in low for hint in CONTEXT_HINTS):
+                    low = CONTEXT.sub(" ", low)
+                held.update(set(WORD.findall(low)))
+            if len(held) > 1 << 18:
+                yield batch_of()
+                held.clear()
+        yield batch_of()
+
+    words = texts.select("text").mapInArrow(count, "word string, n long").filter(F.length("word") <= LONGEST_WORD)
+    top = words.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_TEXTS).orderBy(F.desc("n"), "word").limit(COMMON_WORDS)
+    ranks = {row.word: rank for rank, row in enumerate(top.collect(), 1)}
+    return ranks | {word: min(rank, ranks.get(word, rank)) for word, rank in RANK.items()}
+
+
+def find_secrets(text: str | None, least_bits: float = GUESS_BITS, ranks: dict[str, int] = RANK) -> list[tuple[int, int, int]]:
     """Spans (start, kind number, end) of all secrets in code points, in order; a null text has none."""
     text = text or ""
     low = text.lower()
@@ -92,7 +123,7 @@ def find_secrets(text: str | None, least_bits: float = GUESS_BITS) -> list[tuple
     if any(hint in low for hint in CONTEXT_HINTS):
         spans += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
         for m in CONTEXT.finditer(text):
-            if guess_bits(m[m.lastindex]) >= least_bits:
+            if guess_bits(m[m.lastindex], ranks) >= least_bits:
                 spans.append((m.start(m.lastindex), 3, m.end(m.lastindex)))
     if "AKIA" in text:
         spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
@@ -121,7 +152,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            found = [find_secrets(t, least_bits) for t in texts]
+            found = [find_secrets(t, least_bits, ranks) for t in texts]
             clean = [redacted(t, s) if s else t for t, s in zip(texts, found)]
             spans = [[{"start": a, "kind": KINDS[k], "end": b} for a, k, b in s] for s in found]
             yield pa.RecordBatch.from_arrays(
@@ -129,6 +160,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 ["doc", "found", "redacted"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
+    ranks = common_words(texts)
     return texts.mapInArrow(scan, "doc long, found array<struct<start: long, kind: string, end: long>>, redacted string").withColumnRenamed("doc", id_col)
 
 
