@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authorlens.llm.arrow_text import flat
-from authorlens.llm.passages import BYTE_CODES, FACTOR, Windows, covered, id_column, repeated_ranges
+from authorlens.llm.passages import BYTE_CODES, FACTOR, Windows, covered, keyed_texts, repeated_ranges
 from authorlens.sources.tables import table_path
 
 WINDOW = 50
@@ -176,9 +176,9 @@ def remove_earlier_strings(docs: DataFrame, id_col: str = "doc_id", text_col: st
     their strings, as none of them is smaller; an empty table gives an empty
     result. Other columns are ignored.
     """
-    texts = docs.select(id_column(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
-    ranges = repeated_ranges(texts, Windows(window, ANCHOR, False), _first_holders(window), several_docs=True, block=1 << 18)
-    kept = texts.join(ranges, "doc", "left").mapInArrow(_kept, "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
+    texts, ids = keyed_texts(docs, id_col, text_col)
+    ranges = repeated_ranges(texts, Windows(window, ANCHOR, False), _first_holders(window), several_docs=True, block=1 << 18, ids=ids)
+    kept = texts.join(ranges, "doc", "left").select(F.col("id").alias("doc"), "text", "ranges").mapInArrow(_kept, "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
     return kept.withColumnRenamed("doc", id_col)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authorlens.llm.arrow_text import flat
-from authorlens.llm.passages import Hasher, Windows, covered, id_column, repeated_ranges, units
+from authorlens.llm.passages import Hasher, Windows, covered, keyed_texts, repeated_ranges, units
 from authorlens.sources.tables import table_path
 
 WINDOW = 35
@@ -151,9 +151,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     a row that occurs twice repeats itself and loses all full windows; an
     empty table gives an empty result. Other columns are ignored.
     """
-    texts = docs.select(id_column(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
+    texts, _ = keyed_texts(docs, id_col, text_col)
     ranges = repeated_ranges(texts, Windows(window, ANCHOR, True), _search(window), several_docs=False)
-    kept = texts.join(ranges, "doc", "left").mapInArrow(_kept, "doc long, text string, n_words long, n_removed long, kept string")
+    kept = texts.join(ranges, "doc", "left").select(F.col("id").alias("doc"), "text", "ranges").mapInArrow(_kept, "doc long, text string, n_words long, n_removed long, kept string")
     return kept.withColumnRenamed("doc", id_col)
 
 

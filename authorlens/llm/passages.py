@@ -11,8 +11,8 @@ square, and a shard holds whole anchors only.
 An anchor that occurs more than ``HOT_RUNS`` times would outgrow a shard. Its windows
 are counted by their 64-bit hash instead, with partial aggregation.
 
-Ids are integers and each stands for one text; rows that repeat an id and its
-text get the same result. A null id sorts after all others.
+Every row has a key of its own, which joins use in place of its id: ids may be
+null or repeat. Keys ascend with the ids, and null ids come last.
 """
 
 from __future__ import annotations
@@ -200,12 +200,29 @@ def sharded(index: Callable, block: int) -> Callable:
     return work
 
 
-def repeated_ranges(docs: DataFrame, w: Windows, index: Callable, several_docs: bool, block: int = 1 << 21) -> DataFrame:
+def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame | None]:
+    """``docs`` as (id, doc, text) with the key ``doc``, and the (doc, id) of all rows if keys and ids differ.
+
+    Ids that are unique and not null are keys already. Otherwise the rows are
+    numbered in the order of their ids and written once, so that all reads agree.
+    """
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    if texts.groupBy("id").agg(F.count("*").alias("n")).filter("id is null or n > 1").isEmpty():
+        return texts.withColumn("doc", F.col("id")), None
+    order = F.col("id").asc_nulls_last(), F.col("place")  # the place parts rows with one id
+    texts = texts.withColumn("place", F.monotonically_increasing_id()).repartitionByRange(*order).sortWithinPartitions(*order)
+    texts = stored(texts.select("id", "text", F.monotonically_increasing_id().alias("doc")))
+    return texts, texts.select("doc", "id")
+
+
+def repeated_ranges(docs: DataFrame, w: Windows, index: Callable, several_docs: bool, block: int = 1 << 21, ids: DataFrame | None = None) -> DataFrame:
     """Per text of ``docs`` (doc, text) the units covered by repeated windows, as ``doc`` and ``ranges`` of (begin, end).
 
-    ``several_docs``: a window counts from the second document on, in id
-    order; otherwise every place of a string that occurs twice counts.
+    ``several_docs``: a window counts if a document with a smaller id holds it
+    too, where ``ids`` has the ids (doc, id) if they are not the keys;
+    otherwise every place of a string that occurs twice counts.
     """
+    docs = docs.select("doc", "text")
     full = docs.filter(F.length("text") > 0)
     anchors = full.select("text").mapInArrow(_anchors(w, count=not several_docs), "anchor long, seen int")
     times = F.count("*") if several_docs else F.sum("seen")
@@ -222,6 +239,9 @@ def repeated_ranges(docs: DataFrame, w: Windows, index: Callable, several_docs:
     found = split_skew(hits.select("run", "doc", "start"), cold.union(hot), "run", "inner")
     if several_docs:
         found = found.filter("low < doc")
+        if ids is not None:
+            holders = ids.select(F.col("doc").alias("low"), F.col("id").alias("low_id"))
+            found = split_skew(split_skew(found, ids, "doc"), holders, "low").filter(~F.col("id").eqNullSafe(F.col("low_id")))
     return stored(found.groupBy("doc").agg(F.collect_list(F.struct((F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end"))).alias("ranges")))
 
 

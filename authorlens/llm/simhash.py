@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authorlens.llm.components import connected
-from authorlens.llm.passages import id_column, sharded
+from authorlens.llm.passages import sharded
 from authorlens.llm.storage import stored
 from authorlens.operators.joins import split_skew
 from authorlens.sources.tables import table_path
@@ -71,7 +71,7 @@ class BKTree:
 
 def _links(bits: int):
     def search(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        route, prints, docs = (rows.column(c).to_numpy() for c in ("route", "print", "doc"))
+        route, prints = (rows.column(c).to_numpy() for c in ("route", "print"))
         edges = [0, *(np.flatnonzero(route[1:] != route[:-1]) + 1).tolist(), len(route)]
         found = []
         for begin, end in zip(edges, edges[1:]):
@@ -88,7 +88,7 @@ def _links(bits: int):
                 for other in tree.within(value, bits):
                     if root(i) != root(other):
                         group[root(i)] = root(other)
-                        found.append((docs[begin + i], docs[begin + other]))
+                        found.append((prints[begin + i], prints[begin + other]))
                 tree.add(value, i)
         a, b = zip(*found) if found else ((), ())
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
@@ -99,24 +99,24 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """Fingerprint every text and join those at most ``bits`` bits apart, directly or through others.
 
     Returns one row per row of ``docs``: the id, ``fingerprint`` (16 hex
-    digits) and ``component_id``, the least id of the group. Null, empty and
-    blank texts have fingerprint zero and are linked like any other; a null id
-    sorts last. An empty table gives an empty result. Other columns are ignored.
+    digits) and ``component_id``, the least id of the group, which is null only
+    if none of its texts has an id. Null, empty and blank texts have
+    fingerprint zero and are linked like any other. An empty table gives an empty result. Other columns are ignored.
     """
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.array([fingerprint(t.as_py(), shingle) for t in batch.column("text")], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(values.view(np.int64))], ["doc", "print"])
 
-    texts = docs.select(id_column(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
     marked = stored(texts.mapInArrow(prints, "doc long, print long"))
     nodes = marked.groupBy("print").agg(F.min("doc").alias("doc"))
     cuts = [64 * i // (bits + 1) for i in range(bits + 2)]
     blocks = [F.shiftrightunsigned(F.shiftleft("print", 64 - high), 64 - high + low) * (bits + 1) + i for i, (low, high) in enumerate(zip(cuts, cuts[1:]))]
-    pairs = (nodes.select("print", "doc", F.explode(F.array(*blocks)).alias("route"))
+    pairs = (nodes.select("print", F.explode(F.array(*blocks)).alias("route"))
              .repartition("route").sortWithinPartitions("route").mapInArrow(sharded(_links(bits), 1 << 21), "a long, b long"))
-    groups = nodes.join(connected(pairs).withColumnRenamed("a", "doc"), "doc", "left")
-    groups = groups.select("print", F.coalesce("low", "doc").alias("component_id"))
+    groups = nodes.join(connected(pairs).withColumnRenamed("a", "print"), "print", "left").withColumn("low", F.coalesce("low", "print"))
+    groups = split_skew(groups, groups.groupBy("low").agg(F.min("doc").alias("component_id")), "low").select("print", "component_id")
     return split_skew(marked, groups, "print", "inner").select(
         F.col("doc").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 

@@ -49,3 +49,10 @@ def test_removed_bytes_match_a_dictionary_of_strings(spark, monkeypatch, hot):
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_earlier_strings(docs).collect()}
     assert [got[i] for i in range(len(texts))] == brute(texts, 50)
     assert remove_earlier_strings(docs.limit(0)).count() == 0
+
+
+def test_null_and_repeated_ids_keep_their_own_texts(spark):
+    first, second = ("".join(random.Random(i).choices("abcdefgh", k=80)) for i in (1, 2))
+    rows = [(1, first), (None, "own" + first), (None, "short"), (2, second), (2, second), (None, second)]
+    got = [(r.doc_id, bytes(r.kept).decode()) for r in remove_earlier_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(got, key=str) == sorted([(1, first), (None, "own"), (None, "short"), (2, second), (2, second), (None, "")], key=str)

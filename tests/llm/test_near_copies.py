@@ -45,6 +45,13 @@ def test_groups_match_comparing_all_pairs(spark):
     assert link_near_copies(docs.limit(0)).count() == 0
 
 
+def test_null_ids_join_no_groups(spark):
+    rng = random.Random(5)
+    one, two = (" ".join(str(rng.random()) for _ in range(50)) for _ in range(2))
+    docs = spark.createDataFrame([(1, one), (None, one), (2, two), (None, two)], "doc_id long, text string")
+    assert sorted((r.doc_id or 0, r.component_id) for r in link_near_copies(docs).collect()) == [(0, 1), (0, 2), (1, 1), (2, 2)]
+
+
 def test_tree_finds_all_within_radius():
     rng = random.Random(4)
     values = [rng.getrandbits(12) for _ in range(300)]

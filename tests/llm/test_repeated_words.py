@@ -55,6 +55,13 @@ def test_empty_table_and_repeated_rows(spark):
     assert sorted(r.n_removed for r in rows) == [0, 40, 40]
 
 
+def test_null_ids_keep_their_own_texts(spark):
+    passage = " ".join(map(str, range(40)))
+    docs = spark.createDataFrame([(None, f"own {passage}"), (None, "short"), (1, passage)], "doc_id long, text string")
+    got = [(r.doc_id, r.n_removed, r.kept) for r in remove_repeated_passages(docs).collect()]
+    assert sorted(got, key=str) == [(1, 40, ""), (None, 0, "short"), (None, 40, "own")]
+
+
 def test_index_counts_substrings():
     rng = np.random.default_rng(1)
     text = rng.integers(1, 4, 300)
