@@ -36,9 +36,9 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
             at = end
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_bounds(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = SEPARATOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and for each text the number of words before it (one more entry than texts)."""
-    inside = ~SEPARATOR[data]
+    inside = ~separator[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     last = inside.copy()
@@ -48,3 +48,24 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     last[cuts - 1] = inside[cuts - 1]
     starts = np.flatnonzero(first)
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
+
+
+def packed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The words from ``starts`` to ``ends`` of ``data`` as an Arrow column."""
+    lengths = ends - starts
+    to = np.concatenate([[0], np.cumsum(lengths)])
+    inside = np.arange(to[-1]) + np.repeat(starts - to[:-1], lengths)
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(to.astype(np.int64)), pa.py_buffer(data[inside])])
+
+
+def joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Texts of ``counts`` words each, joined by one blank."""
+    blanks = np.ones(len(starts), np.int64)
+    blanks[np.cumsum(counts)[counts > 0] - 1] = 0
+    lengths = ends - starts
+    to = np.concatenate([[0], np.cumsum(lengths + blanks)])
+    out = np.full(to[-1], 0x20, np.uint8)
+    within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    out[np.repeat(to[:-1], lengths) + within] = data[np.repeat(starts, lengths) + within]
+    cuts = to[np.concatenate([[0], np.cumsum(counts)])]
+    return pa.Array.from_buffers(pa.large_string(), len(counts), [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(out)])
