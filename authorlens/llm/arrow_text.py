@@ -13,6 +13,10 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 18  # the arrays made from a slice then stay in a core's cache
 SEPARATOR = np.zeros(256, dtype=bool)
 SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A"):ord("Z") + 1] += 32
+PUNCTUATION = np.ones(256, dtype=bool)
+PUNCTUATION[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = False
 
 
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -50,6 +54,13 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = S
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
 
 
+def term_bounds(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' bytes with A to Z in lower case, and ``word_bounds`` of runs of digits, letters and characters beyond ASCII."""
+    data, offsets = flat(column)
+    data = LOWER[data]
+    return data, *word_bounds(data, offsets, PUNCTUATION)
+
+
 def packed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """The words from ``starts`` to ``ends`` of ``data`` as an Arrow column."""
     lengths = ends - starts

@@ -17,15 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authorlens.llm.arrow_text import flat, joined, slices, word_bounds
+from authorlens.llm.arrow_text import joined, slices, term_bounds
 from authorlens.llm.license_rules import PHRASE_CERTAINTY, PHRASES, RULES
 from authorlens.sources.tables import table_path
 
 FOUND = "array<struct<label: string, start: long, length: long, certainty: double, phrase: boolean>>"
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[ord("A"):ord("Z") + 1] += 32
-NOT_WORD = np.ones(256, dtype=bool)
-NOT_WORD[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = False
 
 
 class Rule(NamedTuple):
@@ -85,9 +81,7 @@ def _scan(rules: list[Rule]):
         compiled = [(r, f" {r.keyword}", re.compile(f"(?<= )(?:{r.pattern})(?= )")) for r in rules]
         gate = f"(^| )({'|'.join(sorted({re.escape(r.keyword) for r in rules}))})"
         for batch in slices(batches, "text"):
-            data, offsets = flat(batch.column("text"))
-            data = LOWER[data]
-            starts, ends, cuts = word_bounds(data, offsets, NOT_WORD)
+            data, starts, ends, cuts = term_bounds(batch.column("text"))
             texts = joined(data, starts, ends, np.diff(cuts))
             found: list[list[tuple]] = [[] for _ in range(len(batch))]
             for i in np.flatnonzero(pc.match_substring_regex(texts, gate).to_numpy(zero_copy_only=False)).tolist():
