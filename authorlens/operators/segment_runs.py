@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from authorlens.defaults import LEADERBOARD_SIZE
+from authorlens.defaults import LEADERBOARD_SIZE, MODEL_FEATURES, SEGMENT_NAMES
 from authorlens.operators.segments import BEST_ROW_PER_AUTHOR_SQL, author_leaderboard, best_row_per_author
 
 RUN = "labelled_at"
@@ -36,6 +37,31 @@ def leaderboard_changes(runs: DataFrame, n: int = LEADERBOARD_SIZE) -> DataFrame
     return board.join(before, [RUN, "author"], "full")
 
 
+def segment_training_rows(runs: DataFrame, feature_rows: DataFrame) -> DataFrame:
+    """Each author's named segment per run, with the features known before that run.
+
+    Both inputs are first reduced to one row per author and run. Labels and
+    features of an author then lie in one series by time, and each label takes
+    the last features before it, so nothing is joined over a range. A label
+    comes before features of the same instant, which it must not see.
+    """
+    labels = (best_row_per_author(runs, (RUN,)).filter(F.col("cluster").isin(*SEGMENT_NAMES))
+              .select("author", F.col(RUN).alias("at"), "cluster", F.lit(None).cast(_known(feature_rows)).alias("known")))
+    order = ["commits", "repo_count", *(c for c in MODEL_FEATURES if c not in ("commits", "repo_count"))]
+    greatest = F.struct(*(f(F.col(c)).alias(f"{c}_{i}") for c in order for i, f in enumerate((F.isnull, F.bitwise_not))))
+    features = feature_rows.groupBy("author", F.col("loaded_at").alias("at")).agg(F.min(greatest).alias("top"))
+    known = F.struct(*(F.bitwise_not(F.col(f"top.{c}_1")).alias(c) for c in MODEL_FEATURES), F.col("at").alias("loaded_at"))
+    series = labels.unionByName(features.select("author", "at", F.lit(None).cast("int").alias("cluster"), known.alias("known")))
+    earlier = Window.partitionBy("author").orderBy("at", F.col("cluster").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (series.withColumn("known", F.last("known", ignorenulls=True).over(earlier))
+            .filter(F.col("cluster").isNotNull() & F.col("known").isNotNull())
+            .select("author", F.col("at").alias(RUN), "cluster", "known.*"))
+
+
+def _known(feature_rows: DataFrame) -> StructType:
+    return feature_rows.select(*MODEL_FEATURES, "loaded_at").schema
+
+
 def candidate_profiles(labelled: DataFrame, commits: DataFrame) -> DataFrame:
     """Each labelled author's segment and salary, main organisation and last active month.
 
@@ -78,6 +104,15 @@ SELECT author, labelled_at, cluster, Cluster_Name, previous_Cluster_Name,
 FROM series
 """
 
+# The latest feature row before each label.
+SEGMENT_TRAINING_ROWS_SQL = f"""
+SELECT l.author, l.labelled_at, l.cluster, {", ".join(f"f.{c}" for c in MODEL_FEATURES)}, f.loaded_at
+FROM ({_BEST_ROW_PER_RUN_SQL}) l JOIN feature_rows f ON f.author = l.author AND f.loaded_at < l.labelled_at
+WHERE l.cluster BETWEEN 1 AND 4
+QUALIFY row_number() OVER (PARTITION BY l.author, l.labelled_at ORDER BY f.loaded_at DESC, f.commits DESC NULLS LAST,
+  f.repo_count DESC NULLS LAST, {", ".join(f"f.{c} DESC NULLS LAST" for c in MODEL_FEATURES)}) = 1
+"""
+
 # Boards of neighbouring runs side by side.
 LEADERBOARD_CHANGES_SQL = f"""
 WITH runs AS (SELECT labelled_at, row_number() OVER (ORDER BY labelled_at) AS nr FROM (SELECT DISTINCT labelled_at FROM labelled_runs)),

@@ -19,6 +19,7 @@ from authorlens.operators import language_reports as lr
 from authorlens.operators import segment_runs as sr
 from authorlens.operators import segments as sg
 from authorlens.operators.features import author_features
+from authorlens.operators.similar import similar_authors
 from authorlens.session import configure
 from authorlens.sources import sinks
 from authorlens.sources.tables import (
@@ -291,6 +292,18 @@ def run_leaderboard_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sr.leaderboard_changes(read_labelled_runs(spark, data_dir))
 
 
+def run_segment_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each label of every clustering run, with the author's features known at that time."""
+    configure(spark)
+    return sr.segment_training_rows(read_labelled_runs(spark, data_dir), read_feature_rows(spark, data_dir))
+
+
+def run_similar_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten authors most alike to each author."""
+    configure(spark)
+    return similar_authors(read_feature_rows(spark, data_dir))
+
+
 def run_candidate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each labelled author mostly commits, and how recently."""
     commits, _ = _tables(spark, data_dir)

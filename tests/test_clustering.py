@@ -54,6 +54,18 @@ def test_centroids_are_means_and_cost_is_exact(spark, sf_dir):
     assert math.isclose(total, table[0]["cost"], rel_tol=1e-6)
 
 
+def test_a_fit_settles_whatever_order_sums_arrive_in(spark, sf_dir):
+    kept = kept_for_clustering(read_feature_rows(spark, sf_dir))
+    z = cl.standardize(kept, cl.fit_scaling(kept))
+    for parts in (1, 5, 16):  # each layout adds up its rows in another order
+        points = cl.prepare_points(z, parts, extra=("author", "loaded_at"))
+        fit = cl.fit_kmeans(points)
+        assert fit.model.summary.numIter < 200
+        means = fit.model.transform(points).groupBy("prediction").agg(*(F.avg(c).alias(c) for c in MODEL_FEATURES)).collect()
+        assert all(abs(r[c] - v) < 1e-6 for r in means for c, v in zip(MODEL_FEATURES, fit.centers[r["prediction"]]))
+        points.unpersist()
+
+
 def test_segment_authors_names_and_salaries(spark, sf_dir, scratch_dir):
     out = jobs.run_segment_authors(spark, sf_dir, scratch_dir)
     kept = kept_for_clustering(read_feature_rows(spark, sf_dir))

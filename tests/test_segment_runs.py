@@ -4,8 +4,15 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from authorlens.operators.segment_runs import candidate_profiles, leaderboard_changes, segment_history
-from authorlens.sources.tables import LABELLED_RUNS_SCHEMA
+from authorlens.operators.segment_runs import (
+    SEGMENT_TRAINING_ROWS_SQL,
+    candidate_profiles,
+    leaderboard_changes,
+    segment_history,
+    segment_training_rows,
+)
+from authorlens.sources.tables import FEATURE_ROWS_SCHEMA, LABELLED_RUNS_SCHEMA, read_feature_rows, read_labelled_runs
+from table_checks import assert_matches_sql
 
 ONE, TWO, THREE = (datetime(2026, m, 1) for m in (1, 2, 3))
 
@@ -34,6 +41,20 @@ def test_boards_are_compared_even_if_one_is_empty(spark):
     assert got == {(ONE, "ana"): (2, None), (ONE, "bo"): (1, None), (TWO, "ana"): (None, 2), (TWO, "bo"): (None, 1), (THREE, "ana"): (1, None)}
 
 
+def test_training_rows_match_sql(spark, sf_dir):
+    got = segment_training_rows(read_labelled_runs(spark, sf_dir), read_feature_rows(spark, sf_dir))
+    assert_matches_sql(got, sf_dir, SEGMENT_TRAINING_ROWS_SQL)
+
+
+def test_training_rows_see_nothing_later(spark):
+    table = runs(spark, [("ana", 5, "A", 1, TWO), ("ana", 5, "A", 1, THREE), ("bo", 5, "A", 1, TWO)])
+    columns = FEATURE_ROWS_SCHEMA.fieldNames()
+    row = lambda author, commits, at: tuple({"author": author, "commits": commits, "loaded_at": at}.get(c, 1) for c in columns)
+    known = spark.createDataFrame([row("ana", 1, ONE), row("ana", None, ONE), row("ana", 2, TWO), row("ana", 3, THREE), row("bo", 1, TWO)], FEATURE_ROWS_SCHEMA)
+    got = {(r.author, r.labelled_at): (r.commits, r.loaded_at) for r in segment_training_rows(table, known).collect()}
+    assert got == {("ana", TWO): (1, ONE), ("ana", THREE): (2, TWO)}
+
+
 def test_main_organisation(spark):
     labelled = runs(spark, [(a, 1, "A", 1, ONE) for a in ("ana", "bo", "cy")])
     commits = spark.createDataFrame(
