@@ -82,8 +82,7 @@ def similar_authors(feature_rows: DataFrame, neighbours: int = NEIGHBOURS, cell_
     for the others.
     """
     latest = kept_for_clustering(latest_features_per_author(feature_rows))
-    point = F.concat_ws(",", *MODEL_FEATURES)
-    authors = reliable_checkpoint(latest.select("author", point.alias("point"), *MODEL_FEATURES))
+    authors = reliable_checkpoint(latest.select("author", *MODEL_FEATURES)).withColumn("point", F.concat_ws(",", *MODEL_FEATURES))
     scaling = fit_scaling(authors)
     # a point needs only as many of its authors as a neighbour, or one of them, can list
     few = F.row_number().over(Window.partitionBy("point").orderBy("author"))

@@ -23,8 +23,6 @@ from authorlens.operators.similar import similar_authors
 from authorlens.session import configure
 from authorlens.sources import sinks
 from authorlens.sources.tables import (
-    COMMITS_SCHEMA,
-    FEATURE_ROWS_SCHEMA,
     read_commits,
     read_feature_rows,
     read_labelled,
@@ -111,8 +109,8 @@ def run_quarantine_commit_rows(spark: SparkSession, data_dir: str,
         clean_path: classified.filter(F.col("reason").isNull()).drop("reason"),
         bad_path: classified.filter(F.col("reason").isNotNull()),
     })
-    clean = spark.read.schema(COMMITS_SCHEMA).parquet(clean_path).withColumn("reason", F.lit(None).cast("string"))
-    bad = spark.read.parquet(bad_path)
+    clean = sinks.read_current(spark, clean_path).withColumn("reason", F.lit(None).cast("string"))
+    bad = sinks.read_current(spark, bad_path)
     return clean.unionByName(bad)
 
 
@@ -197,9 +195,8 @@ def run_quarantine_feature_rows(spark: SparkSession, data_dir: str,
         clean_path: classified.filter(F.col("reason").isNull()).drop("reason"),
         bad_path: classified.filter(F.col("reason").isNotNull()),
     })
-    clean = (spark.read.schema(FEATURE_ROWS_SCHEMA).parquet(clean_path)
-             .withColumn("reason", F.lit(None).cast("string")))
-    return clean.unionByName(spark.read.parquet(bad_path))
+    clean = sinks.read_current(spark, clean_path).withColumn("reason", F.lit(None).cast("string"))
+    return clean.unionByName(sinks.read_current(spark, bad_path))
 
 
 def run_validate_feature_rows(spark: SparkSession, data_dir: str,
@@ -208,7 +205,7 @@ def run_validate_feature_rows(spark: SparkSession, data_dir: str,
     checked = ft.enforce_feature_schema(_features(spark, data_dir))
     target = f"{out_dir or sinks.new_run_dir(spark, 'validate_feature_rows')}/feature_table"
     sinks.replace_table(checked, target)
-    return spark.read.parquet(target)
+    return sinks.read_current(spark, target)
 
 
 # --- labelled table ----------------------------------------------------------

@@ -51,4 +51,4 @@ def run_incremental_author_features(spark: SparkSession, data_dir: str, out_dir:
     job.run(read_commits(spark, data_dir))
     table = f"{out}/author_features"
     sinks.replace_table(job.features(read_languages(spark, data_dir)), table)
-    return spark.read.parquet(table)
+    return sinks.read_current(spark, table)

@@ -1,11 +1,8 @@
-"""Table sinks: append, replace, paired replace, CSV shards, checkpoints.
-
-Tables are Parquet folders addressed by path. A replace writes the new
-version beside the old one and swaps folders with the Hadoop file system's
-rename, so readers never see a half-written table and a stopped job leaves
-the previous version in place. The replaced version is not deleted: it stays
-beside the table as ``<path>.previous-<id>`` for rollback, and removing it is
-left to the table's owner.
+"""Table sinks: append, replace, paired replace, checkpoints.
+
+Tables are addressed as ``<folder>/<name>``. The folder keeps their versions
+(see ``authorlens.sources.versions``), so a stopped job leaves every table as it
+was, and ``read_current`` finds the newest state.
 """
 
 from __future__ import annotations
@@ -14,6 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from authorlens.sources.versions import Database
+
 
 def output_root(spark: SparkSession) -> str:
     """Folder under which the packaged queries write their tables.
@@ -58,50 +57,46 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 
 
 def append_table(df: DataFrame, path: str) -> None:
-    """Append rows to a table; rerunning appends again."""
-    df.write.mode("append").parquet(path)
+    """Append rows to a table as one step; rerunning appends again."""
+    database, name = _home(df.sparkSession, path)
+    change = database.change()
+    change.append(name, df)
+    change.commit()
 
 
 def replace_table(df: DataFrame, path: str) -> None:
-    """Replace a table, schema included, as one swap.
-
-    ``df`` may read the table it replaces: the new version is written to a
-    staging folder first.
-    """
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    df.write.mode("overwrite").parquet(staging)
-    _swap(df.sparkSession, staging, path)
+    """Replace a table, schema included; ``df`` may read the table that it replaces."""
+    replace_tables(df.sparkSession, {path: df})
 
 
 def replace_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
-    """Replace several tables: all are staged before any is swapped in."""
-    staged = {}
+    """Replace several tables of one folder together: readers see all of them old or all new."""
+    change = None
     for path, df in tables.items():
-        staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-        df.write.mode("overwrite").parquet(staging)
-        staged[path] = staging
-    for path, staging in staged.items():
-        _swap(spark, staging, path)
+        database, name = _home(spark, path)
+        change = change or database.change()
+        if database.path != change.database.path:
+            raise ValueError("tables that change together lie in one folder")
+        change.replace(name, df)
+    if change:
+        change.commit()
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a table; a plain folder of Parquet files is read as it is."""
+    database, name = _home(spark, path)
+    return database.read(name) if name in database.newest().tables else spark.read.parquet(path)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
-    return fs.exists(p)
+    database, name = _home(spark, path)
+    return name in database.newest().tables or fs.exists(p)
 
 
-def _swap(spark: SparkSession, staging: str, path: str) -> None:
-    fs, target = _fs(spark, path)
-    _, source = _fs(spark, staging)
-    jvm = spark.sparkContext._jvm
-    previous = None
-    if fs.exists(target):
-        previous = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.previous-{uuid.uuid4().hex[:12]}")
-        if not fs.rename(target, previous):
-            raise OSError(f"could not move {path} aside")
-    if not fs.rename(source, target):
-        if previous is not None:
-            fs.rename(previous, target)
-        raise OSError(f"could not move {staging} to {path}")
+def _home(spark: SparkSession, path: str) -> tuple[Database, str]:
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    return Database(spark, folder), name
 
 
 def _fs(spark: SparkSession, path: str):

@@ -13,16 +13,14 @@ Each micro-batch is reduced to *additive partial sums* before it is written:
 per (author, repository) for the features, per (month, category, author) for
 the monthly figures. Distinct counts are recomputed from the partials at read
 time, so no streaming state store is needed and the partials never hold more
-than one row per key per batch. The author-level output table is upserted
-after every batch: the authors a batch touched are recomputed from the
-partials and swapped into the table.
+than one row per key per batch. The author features keep their sums in buckets
+of authors instead, and each batch rewrites only the buckets that it touches.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +35,9 @@ from authorlens.operators.features import (
 )
 from authorlens.sources import sinks
 from authorlens.sources.tables import COMMITS_SCHEMA
+from authorlens.sources.versions import BUCKET, Change, Database, bucket_of
 
+BUCKETS = 64
 PARTS_SCHEMA = "author string, repo string, s bigint"
 MONTHLY_PARTS_SCHEMA = "committed_month timestamp, category string, Author string, c bigint"
 
@@ -63,7 +63,7 @@ def _batch_dir(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={int(batch_id)}"
 
 
-def read_parts(spark: SparkSession, parts_dir: str, schema: str = PARTS_SCHEMA) -> DataFrame:
+def read_parts(spark: SparkSession, parts_dir: str, schema: str) -> DataFrame:
     """All committed partial sums; an absent folder reads as empty."""
     if not sinks.table_exists(spark, parts_dir):
         return spark.createDataFrame([], schema)
@@ -76,33 +76,59 @@ def features_from_partials(parts: DataFrame, languages: DataFrame) -> DataFrame:
     return features_from_parts(merged, language_rows_per_repo(languages)).select(*FEATURE_TABLE_COLUMNS)
 
 
-class AuthorFeatureStream:
-    """Streaming author features with an upserted output table.
+class CommitSums:
+    """Commits per author and repository, kept in buckets of authors.
 
-    Layout under ``out_dir``: ``parts/batch_id=N`` (partial sums per batch),
-    ``author_features`` (the upserted table) and ``_checkpoint``.
+    ``fold`` adds rows to the table ``sums`` of a database: it reads and rewrites
+    only the buckets that hold one of the new rows' authors. ``buckets`` is
+    fixed once the table exists; choose it so that a bucket stays under a
+    gigabyte.
     """
 
-    def __init__(self, spark: SparkSession, languages: DataFrame, out_dir: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         self.spark = spark
+        self.database = Database(spark, folder)
+        self.buckets = buckets
+
+    def fold(self, change: Change, commits: DataFrame) -> tuple[DataFrame, set[int]]:
+        """Put the new sums into ``change``; all sums of the touched buckets, and their numbers."""
+        bucket = bucket_of("author", self.buckets)
+        new = commits_per_author_repo(commits).persist()
+        touched = {r[0] for r in new.select(bucket).distinct().collect()}
+        old = change.current("sums", touched) if "sums" in change.base.tables else new.limit(0)
+        merged = old.unionByName(new).groupBy("author", "repo").agg(F.sum("s").cast("bigint").alias("s"))
+        sums = change.replace_buckets("sums", merged.withColumn(BUCKET, bucket), touched)
+        new.unpersist()
+        return sums, touched
+
+    def sums(self) -> DataFrame:
+        if "sums" not in self.database.newest().tables:
+            return self.spark.createDataFrame([], PARTS_SCHEMA)
+        return self.database.read("sums")
+
+
+class AuthorFeatureStream(CommitSums):
+    """Streaming author features with an upserted output table.
+
+    The tables ``sums`` and ``author_features`` lie in the same buckets. Each
+    micro-batch publishes both as one version that carries the batch's number,
+    so a replayed batch is known and skipped. What a batch writes follows the
+    number of buckets that its authors fall in, not the size of the tables.
+    """
+
+    def __init__(self, spark: SparkSession, languages: DataFrame, out_dir: str, buckets: int = BUCKETS):
+        super().__init__(spark, out_dir, buckets)
         self.languages = languages
-        self.out_dir = out_dir
-        self.parts_dir = f"{out_dir}/parts"
-        self.table = f"{out_dir}/author_features"
         self.checkpoint = f"{out_dir}/_checkpoint"
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        parts = commits_per_author_repo(batch)
-        parts.write.mode("overwrite").parquet(_batch_dir(self.parts_dir, batch_id))
-        all_parts = read_parts(self.spark, self.parts_dir)
-        if not sinks.table_exists(self.spark, self.table):
-            sinks.replace_table(features_from_partials(all_parts, self.languages), self.table)
+        change = self.database.change()
+        if change.base.info.get("batch", -1) >= batch_id:
             return
-        touched = self.spark.read.schema(PARTS_SCHEMA).parquet(_batch_dir(self.parts_dir, batch_id)) \
-            .select("author").distinct()
-        fresh = features_from_partials(all_parts.join(touched, "author", "left_semi"), self.languages)
-        current = self.spark.read.parquet(self.table).join(touched, "author", "left_anti")
-        sinks.replace_table(current.unionByName(fresh), self.table)
+        sums, touched = self.fold(change, batch)
+        features = features_from_partials(sums, self.languages).withColumn(BUCKET, bucket_of("author", self.buckets))
+        change.replace_buckets("author_features", features, touched)
+        change.commit(info={"batch": batch_id})
 
     def run(self, source: DataFrame):
         """Consume everything available, then stop; restartable from the checkpoint."""
@@ -113,9 +139,9 @@ class AuthorFeatureStream:
         return query
 
     def result(self) -> DataFrame:
-        if not sinks.table_exists(self.spark, self.table):
+        if "author_features" not in self.database.newest().tables:
             return self.spark.createDataFrame([], features_schema())
-        return self.spark.read.parquet(self.table).select(*FEATURE_TABLE_COLUMNS)
+        return self.database.read("author_features")
 
 
 def features_schema() -> str:
@@ -225,55 +251,34 @@ class WatermarkedMonthlyStream:
 
 # --- incremental batch runs with a high-water mark ---------------------------
 
-class IncrementalAuthorFeatures:
+class IncrementalAuthorFeatures(CommitSums):
     """Author features kept current by processing only newly loaded rows.
 
-    State under ``state_dir``: ``parts/run=<id>`` folders of partial sums and
-    a one-row ``manifest`` table listing the committed runs and the
-    high-water mark of ``loaded_at``. A run writes its partials first and
-    then replaces the manifest with one folder swap. A run stopped before
-    that commit leaves a folder that no manifest names; it is ignored and its
-    rows are processed again, so rows are neither lost nor counted twice.
+    Each run folds its rows into the sums and publishes them as a version that
+    carries the high-water mark of ``loaded_at``. A run stopped before that
+    leaves sums and mark as they were, and its rows are processed again, so rows
+    are neither lost nor counted twice.
     """
 
-    MANIFEST_SCHEMA = "high_water_mark timestamp, runs array<string>"
+    def high_water_mark(self) -> int | None:
+        """Latest load time that the sums include, in microseconds since 1970."""
+        return self.database.newest().info.get("high_water_mark")
 
-    def __init__(self, spark: SparkSession, state_dir: str):
-        self.spark = spark
-        self.state_dir = state_dir
-        self.manifest_path = f"{state_dir}/manifest"
-
-    def manifest(self) -> tuple[dt.datetime | None, list[str]]:
-        if not sinks.table_exists(self.spark, self.manifest_path):
-            return None, []
-        row = self.spark.read.schema(self.MANIFEST_SCHEMA).parquet(self.manifest_path).first()
-        return row["high_water_mark"], list(row["runs"])
-
-    def run(self, commits: DataFrame, until: dt.datetime | None = None) -> tuple[dt.datetime | None, list[str]]:
-        """Fold rows loaded after the high-water mark (and up to ``until``) into the state."""
-        mark, runs = self.manifest()
+    def run(self, commits: DataFrame, until: dt.datetime | None = None) -> int | None:
+        """Fold rows loaded after the high-water mark (and up to ``until``) into the sums; the new mark."""
+        change = self.database.change()
+        mark = change.base.info.get("high_water_mark")
         rows = commits
         if mark is not None:
-            rows = rows.filter(F.col("loaded_at") > F.lit(mark))
+            rows = rows.filter(F.col("loaded_at") > F.timestamp_micros(F.lit(mark)))
         if until is not None:
             rows = rows.filter(F.col("loaded_at") <= F.lit(until))
-        new_mark = rows.agg(F.max("loaded_at").alias("m")).first()["m"]
+        new_mark = rows.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
         if new_mark is None:
-            return mark, runs
-        batch = rows.filter(F.col("loaded_at") <= F.lit(new_mark))
-        run_id = uuid.uuid4().hex[:12]
-        commits_per_author_repo(batch).write.mode("overwrite").parquet(f"{self.state_dir}/parts/run={run_id}")
-        runs = runs + [run_id]
-        manifest = self.spark.createDataFrame([(new_mark, runs)], self.MANIFEST_SCHEMA)
-        sinks.replace_table(manifest.coalesce(1), self.manifest_path)
-        return new_mark, runs
-
-    def parts(self) -> DataFrame:
-        _, runs = self.manifest()
-        if not runs:
-            return self.spark.createDataFrame([], PARTS_SCHEMA)
-        return self.spark.read.schema(PARTS_SCHEMA).parquet(
-            *[f"{self.state_dir}/parts/run={r}" for r in runs])
+            return mark
+        self.fold(change, rows.filter(F.col("loaded_at") <= F.timestamp_micros(F.lit(new_mark))))
+        change.commit(info={"high_water_mark": new_mark})
+        return new_mark
 
     def features(self, languages: DataFrame) -> DataFrame:
-        return features_from_partials(self.parts(), languages)
+        return features_from_partials(self.sums(), languages)

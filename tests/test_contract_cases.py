@@ -10,6 +10,7 @@ from authorlens.functions.text import normal_form_py
 from authorlens.operators.clustering import fit_kmeans
 from authorlens.operators.language_reports import ALPHABETICAL_CATEGORIES, author_primary_language
 from authorlens.plans import ingest
+from authorlens.sources import sinks
 from authorlens.sources.tables import COMMITS_SCHEMA, LABELLED_SCHEMA, LANGUAGES_SCHEMA
 
 
@@ -46,7 +47,7 @@ def test_two_refreshes_agree_in_every_column(spark, scratch_dir):
     runs = []
     for run in ("one", "two"):
         ingest.monthly_refresh(commits, languages, f"{scratch_dir}/{run}")
-        runs.append({t: sorted(map(str, spark.read.parquet(f"{scratch_dir}/{run}/{t}").collect())) for t in tables})
+        runs.append({t: sorted(map(str, sinks.read_current(spark, f"{scratch_dir}/{run}/{t}").collect())) for t in tables})
     assert runs[0] == runs[1] and runs[0]["feature_rows"]
 
 

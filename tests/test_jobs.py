@@ -13,6 +13,7 @@ from authorlens.operators.features import author_features
 from authorlens.operators.sampling import sample_size
 from authorlens.plans import ingest as jobs
 from authorlens.plans.reports import run_validate_feature_rows
+from authorlens.sources import sinks
 from authorlens.sources.tables import (
     LABELLED_SCHEMA,
     read_commits,
@@ -32,23 +33,23 @@ def test_ingest_appends_sample_and_keeps_holdout_apart(spark, small_dir, scratch
     n = split.count()
     k = sample_size(n, 0.75)
     assert split.filter("split = 'sample'").count() == k
-    table = spark.read.parquet(os.path.join(scratch_dir, "feature_rows"))
+    table = sinks.read_current(spark, os.path.join(scratch_dir, "feature_rows"))
     assert table.count() == before + k
-    holdout = spark.read.parquet(os.path.join(scratch_dir, "holdout"))
+    holdout = sinks.read_current(spark, os.path.join(scratch_dir, "holdout"))
     assert holdout.count() == n - k
     assert holdout.join(split.filter("split = 'sample'"), "author", "left_semi").count() == 0
     commits, languages = read_commits(spark, small_dir), read_languages(spark, small_dir)
     jobs.ingest_features(commits, languages, os.path.join(scratch_dir, "feature_rows"),
                          os.path.join(scratch_dir, "holdout"))
-    assert spark.read.parquet(os.path.join(scratch_dir, "feature_rows")).count() == before + 2 * k
+    assert sinks.read_current(spark, os.path.join(scratch_dir, "feature_rows")).count() == before + 2 * k
 
 
 def test_split_tables_replace_on_rerun(spark, small_dir, scratch_dir):
     first = jobs.run_write_split_tables(spark, small_dir, scratch_dir)
     n = first.count()
     jobs.run_write_split_tables(spark, small_dir, scratch_dir)
-    sample = spark.read.parquet(os.path.join(scratch_dir, "sample"))
-    holdout = spark.read.parquet(os.path.join(scratch_dir, "holdout"))
+    sample = sinks.read_current(spark, os.path.join(scratch_dir, "sample"))
+    holdout = sinks.read_current(spark, os.path.join(scratch_dir, "holdout"))
     assert sample.count() == sample_size(n, 0.75)
     assert sample.count() + holdout.count() == n
     assert sample.join(holdout, "author", "left_semi").count() == 0
@@ -92,17 +93,17 @@ def test_upsert_leaves_one_row_per_author_and_is_idempotent(spark, small_dir, sc
 def test_monthly_refresh_rerun_gives_same_tables(spark, small_dir, scratch_dir):
     board = jobs.run_monthly_refresh(spark, small_dir, scratch_dir)
     commits, languages = read_commits(spark, small_dir), read_languages(spark, small_dir)
-    sample = spark.read.parquet(os.path.join(scratch_dir, "feature_rows"))
+    sample = sinks.read_current(spark, os.path.join(scratch_dir, "feature_rows"))
     assert board.join(sample, "author", "left_anti").count() == 0
     feats = author_features(commits, languages).select("author", "repo_count", "commits", "languages")
     assert board.select("author", "repo_count", "commits", "languages").exceptAll(feats).count() == 0
     assert board.filter(F.col("Cluster_Name").isin("Inexperienced Beginner", "MISSED SOMETHING")).count() == 0
     assert board.filter(F.col("Rank") > 10).count() == 0
-    first = {t: _rows(spark.read.parquet(os.path.join(scratch_dir, t)).drop("loaded_at"))
+    first = {t: _rows(sinks.read_current(spark, os.path.join(scratch_dir, t)).drop("loaded_at"))
              for t in ("feature_rows", "holdout", "labelled_authors", "leaderboard")}
     jobs.monthly_refresh(commits, languages, scratch_dir)
     for t, rows in first.items():
-        assert _rows(spark.read.parquet(os.path.join(scratch_dir, t)).drop("loaded_at")) == rows
+        assert _rows(sinks.read_current(spark, os.path.join(scratch_dir, t)).drop("loaded_at")) == rows
 
 
 def test_validate_fails_on_nulls_and_writes_nothing(spark, sf_dir, scratch_dir):
@@ -126,7 +127,7 @@ def test_cli_refresh_writes_all_tables(spark, small_dir, scratch_dir):
 
     assert main(["refresh", "--data-dir", small_dir, "--database-dir", scratch_dir]) == 0
     for table in ("feature_rows", "holdout", "labelled_authors", "leaderboard"):
-        assert os.path.isdir(os.path.join(scratch_dir, table))
+        assert sinks.table_exists(spark, os.path.join(scratch_dir, table))
 
 
 @pytest.mark.parametrize("job, sql", [
@@ -157,29 +158,44 @@ def test_refresh_rerun_after_a_stop_matches_a_clean_run(spark, small_dir, scratc
     split.filter("split = 'holdout'").drop("split").write.parquet(os.path.join(stopped, "holdout"))
     jobs.monthly_refresh(commits, languages, stopped)
     for t in ("feature_rows", "holdout", "labelled_authors", "leaderboard", "segment_profiles"):
-        a = _rows(spark.read.parquet(os.path.join(clean, t)).drop("loaded_at"))
-        b = _rows(spark.read.parquet(os.path.join(stopped, t)).drop("loaded_at"))
+        a = _rows(sinks.read_current(spark, os.path.join(clean, t)).drop("loaded_at"))
+        b = _rows(sinks.read_current(spark, os.path.join(stopped, t)).drop("loaded_at"))
         assert a == b, t
 
 
-def test_replace_keeps_previous_version_beside_the_table(spark, scratch_dir):
-    from authorlens.sources import sinks
+def test_replaced_tables_change_together(spark, scratch_dir):
+    path, other = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "u")
+    spark.range(3).write.parquet(path)  # a plain folder can be read, added to and replaced
+    assert sinks.read_current(spark, path).count() == 3
+    sinks.append_table(spark.range(2), path)
+    assert sinks.read_current(spark, path).count() == 5
+    sinks.replace_tables(spark, {path: spark.range(7), other: sinks.read_current(spark, path)})
+    assert (sinks.read_current(spark, path).count(), sinks.read_current(spark, other).count()) == (7, 5)
 
-    path = os.path.join(scratch_dir, "t")
-    sinks.replace_table(spark.range(3), path)
-    sinks.replace_table(spark.range(5), path)
-    assert spark.read.parquet(path).count() == 5
-    previous = [d for d in os.listdir(scratch_dir) if d.startswith("t.previous-")]
-    assert len(previous) == 1
-    assert spark.read.parquet(os.path.join(scratch_dir, previous[0])).count() == 3
-    sinks.replace_tables(spark, {path: spark.range(7), os.path.join(scratch_dir, "u"): spark.range(2)})
-    assert spark.read.parquet(path).count() == 7
-    assert spark.read.parquet(os.path.join(scratch_dir, "u")).count() == 2
 
+def test_versioned_refresh_resumes_after_a_stop(spark, small_dir, scratch_dir, monkeypatch):
+    from authorlens.sources.versions import Change
 
-def test_ensure_database_is_idempotent(spark):
-    from authorlens.sources import sinks
+    clean = _rows(jobs.run_versioned_refresh(spark, small_dir, f"{scratch_dir}/clean"))
+    assert [r[0] for r in clean] == [2, 3]
+    n = read_commits(spark, small_dir).filter("loaded_at < '2027-01-02'")
+    n = author_features(n, read_languages(spark, small_dir)).count()
+    assert clean[1][2:4] == (sample_size(n, 0.75), n - sample_size(n, 0.75))
+    commit, calls = Change.commit, []
+
+    def stop_at_second(self, *args):
+        calls.append(1)
+        if len(calls) == 2:
+            raise InterruptedError
+        return commit(self, *args)
+
+    monkeypatch.setattr(Change, "commit", stop_at_second)
+    with pytest.raises(InterruptedError):
+        jobs.run_versioned_refresh(spark, small_dir, f"{scratch_dir}/stopped")
+    assert _rows(jobs.run_versioned_refresh(spark, small_dir, f"{scratch_dir}/stopped")) == clean
 
+
+def test_ensure_database_is_idempotent(spark):
     sinks.ensure_database(spark, "authorlens_check_db")
     sinks.ensure_database(spark, "authorlens_check_db")
     assert "authorlens_check_db" in [d.name for d in spark.catalog.listDatabases()]

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from authorlens.operators.features import AUTHOR_FEATURES_SQL
 from authorlens.plans import streams as jobs
 from authorlens.sources.tables import read_commits, read_languages
+from authorlens.sources.versions import Change
 from authorlens.streaming import commits as st
 from table_checks import assert_matches_sql
 
@@ -46,13 +48,13 @@ def test_stream_features_over_many_batches_with_restart(spark, small_dir, scratc
         os.link(f, os.path.join(flat, f"part-{i:05d}.parquet"))
     out = os.path.join(scratch_dir, "out")
     languages = read_languages(spark, small_dir)
-    job = st.AuthorFeatureStream(spark, languages, out)
+    job = st.AuthorFeatureStream(spark, languages, out, buckets=8)
     job.run(st.commit_stream(spark, flat, files_per_batch=3))
     for i, f in enumerate(files[half:], start=half):
         os.link(f, os.path.join(flat, f"part-{i:05d}.parquet"))
-    again = st.AuthorFeatureStream(spark, languages, out)
+    again = st.AuthorFeatureStream(spark, languages, out, buckets=8)
     again.run(st.commit_stream(spark, flat, files_per_batch=3))
-    assert len(os.listdir(os.path.join(out, "parts"))) > 2
+    assert again.database.newest().number > 2
     assert_matches_sql(again.result(), small_dir, AUTHOR_FEATURES_SQL)
 
 
@@ -64,6 +66,20 @@ def test_replayed_batch_is_not_counted_twice(spark, small_dir, scratch_dir):
     assert_matches_sql(job.result(), small_dir, AUTHOR_FEATURES_SQL)
 
 
+def test_a_batch_writes_only_the_buckets_of_its_authors(spark, small_dir, scratch_dir):
+    job = st.AuthorFeatureStream(spark, read_languages(spark, small_dir), scratch_dir)
+    commits = read_commits(spark, small_dir)
+    author = commits.filter("Author is not null and repo is not null").first().Author
+    few = commits.filter(F.col("Author") == author)
+    job.process_batch(commits.join(few.select("Author").distinct(), "Author", "left_anti").select(*commits.columns), 0)
+    before = job.database.newest().tables
+    job.process_batch(few, 1)
+    after = job.database.newest().tables
+    for table in ("sums", "author_features"):
+        assert sum(before[table]["parts"].get(b) != folder for b, folder in after[table]["parts"].items()) <= 1
+    assert_matches_sql(job.result(), small_dir, AUTHOR_FEATURES_SQL)
+
+
 def test_stream_monthly_language_commits(spark, sf_dir, scratch_dir):
     got = jobs.run_stream_monthly_language_commits(spark, sf_dir, scratch_dir)
     assert_matches_sql(got, sf_dir, st.STREAM_MONTHLY_LANGUAGE_COMMITS_SQL)
@@ -87,15 +103,18 @@ def test_watermark_drops_rows_later_than_the_limit(spark, small_dir, scratch_dir
     assert any(got[m] < exact[m] for m in got)
 
 
-def test_incremental_runs_equal_batch_whatever_the_grouping(spark, sf_dir, scratch_dir):
+def test_incremental_runs_equal_batch_whatever_the_grouping(spark, sf_dir, scratch_dir, monkeypatch):
     commits, languages = read_commits(spark, sf_dir), read_languages(spark, sf_dir)
     job = st.IncrementalAuthorFeatures(spark, os.path.join(scratch_dir, "state"))
     for cut in (dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc), dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)):
         job.run(commits, until=cut)
-    # A run stopped after writing its partials but before committing the manifest.
-    orphan = os.path.join(scratch_dir, "state", "parts", "run=stopped")
-    commits.filter(F.col("loaded_at") > F.lit(dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc))) \
-        .groupBy(F.col("Author").alias("author"), "repo").agg(F.sum("Commit").alias("s")).write.parquet(orphan)
+    # A run stopped after writing its sums but before publishing them.
+    with monkeypatch.context() as patch:
+        def stop(*_, **__):
+            raise InterruptedError
+        patch.setattr(Change, "commit", stop)
+        with pytest.raises(InterruptedError):
+            job.run(commits)
     job.run(commits)
     job.run(commits)
     assert_matches_sql(job.features(languages), sf_dir, AUTHOR_FEATURES_SQL)
