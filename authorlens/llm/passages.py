@@ -30,6 +30,7 @@ from authorlens.llm.storage import stored
 from authorlens.operators.joins import split_skew
 
 HOT_RUNS = 1 << 15      # a shard holds the runs of an anchor at once: a few megabytes of text
+SIEVE_BITS = 1 << 27    # 16 MB, whatever the size of the corpus
 NULL_ID = (1 << 63) - 1
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
@@ -132,12 +133,30 @@ def _anchors(w: Windows, count: bool) -> Callable:
     return find
 
 
-def _runs(w: Windows) -> Callable:
+def sieve(keys: DataFrame, key: str) -> np.ndarray:
+    """Bits of a filter that lets all values of ``key`` pass, and few others while the keys are fewer than the bits."""
+    bit = F.pmod(F.col(key), F.lit(SIEVE_BITS)) + 1
+    blocks = keys.groupBy(F.bitmap_bucket_number(bit).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    bits = np.zeros((SIEVE_BITS >> 15, 1 << 12), np.uint8)
+    for block, some in blocks.collect():
+        bits[block - 1] = np.frombuffer(some, np.uint8)
+    return bits.ravel()
+
+
+def passing(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    at = keys.astype(np.uint64) & np.uint64(SIEVE_BITS - 1)
+    return bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 > 0
+
+
+def _runs(w: Windows, bits: np.ndarray) -> Callable:
+    """Runs whose anchor may occur again; the join that follows is exact."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in slices(batches, "text"):
             codes, cuts, _, _ = units(*flat(batch.column("text")), w.words, hasher)
             text, starts, n, anchors, _ = anchored_runs(codes, cuts, w)
+            again = passing(bits, anchors)
+            text, starts, n, anchors = text[again], starts[again], n[again], anchors[again]
             if len(text):
                 keys = hasher.spans(codes, starts, starts + n + w.window - 1)
                 yield pa.RecordBatch.from_arrays([
@@ -227,7 +246,7 @@ def repeated_ranges(docs: DataFrame, w: Windows, index: Callable, several_docs:
     anchors = full.select("text").mapInArrow(_anchors(w, count=not several_docs), "anchor long, seen int")
     times = F.count("*") if several_docs else F.sum("seen")
     again = stored(anchors.groupBy("anchor").agg(times.alias("times")).filter("times > 1").select("anchor", (F.col("times") > HOT_RUNS).alias("hot")))
-    hits = stored(split_skew(full.mapInArrow(_runs(w), RUN_SCHEMA), again, "anchor", "inner"))
+    hits = stored(split_skew(full.mapInArrow(_runs(w, sieve(again, "anchor")), RUN_SCHEMA), again, "anchor", "inner"))
     firsts = hits.groupBy("run").agg(F.min(F.struct("doc", "start", "n", "anchor", "hot")).alias("first"), F.count("*").cast("int").alias("copies"))
     wanted = stored(firsts.select("first.*", "run", "copies")).groupBy("doc").agg(F.collect_list(F.struct("anchor", "run", "start", "n", "copies", "hot")).alias("runs"))
     bodies = stored(docs.join(wanted, "doc").mapInArrow(_bodies(w), "route long, run long, place int, copies int, doc long, body binary"))
@@ -249,6 +268,11 @@ def id_column(name: str) -> Column:
     return F.coalesce(F.col(name).cast("long"), F.lit(NULL_ID))
 
 
+def given_id(name: str) -> Column:
+    """An id as it was before ``id_column``: null again."""
+    return F.nullif(F.col(name), F.lit(NULL_ID))
+
+
 def covered(ranges, length: int) -> np.ndarray:
     """True for each of ``length`` units that a range covers."""
     steps = np.zeros(length + 1, np.int64)
