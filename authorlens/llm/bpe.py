@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -49,24 +50,44 @@ class WordVocabulary:
                 if last:
                     self.left[i], self.right[i], self.made[i] = last
         self.longest = max(map(len, self.usable))
+        self.odd = self._odd_letters()
         self.size = size
         keys = np.array([a * size + b for a, b in self.merges])
         order = np.argsort(keys)
         self.keys, self.ranks = keys[order], np.array([rank for rank, _ in self.merges.values()])[order]
 
+    def _odd_letters(self) -> str:
+        """Characters that the library splits otherwise than ``regex``, whose tables are of another Unicode version."""
+        chars = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(0x80, 0x110000))))
+        probe = "".join(f"a{c}{c} " for c in chars)
+        edges = np.zeros((2, len(probe) + 1), bool)
+        edges[0][[at for _, span in Tokenizer.from_str(self.text).pre_tokenizer.pre_tokenize_str(probe) for at in span]] = True
+        edges[1][[at for m in regex.finditer(self.split, probe) for at in m.span()]] = True
+        odd = (edges[0] != edges[1])[:-1].reshape(-1, 4).any(axis=1)
+        return "".join(chars[i] for i in np.flatnonzero(odd))
+
     def merged(self, word: str, ends: bool = True) -> tuple[list[int], tuple[int, int, int] | None]:
         """Exact encoding of a word by merging the first-ranked pair again and again, and the last merge."""
         symbols = [*word[:-1], word[-1] + self.suffix * ends]
         if any(s not in self.ids for s in symbols):
             return [], None
         ids, last = [self.ids[s] for s in symbols], None
-        while len(ids) > 1:
-            (rank, new), at = min((self.merges.get(pair, (NEVER, -1)), i) for i, pair in enumerate(zip(ids, ids[1:])))
-            if new < 0:
-                break
-            last = (ids[at], ids[at + 1], rank)
-            ids[at:at + 2] = [new]
-        return ids, last
+        before, after = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
+        queue = [(*self.merges[pair], at, *pair) for at, pair in enumerate(zip(ids, ids[1:])) if pair in self.merges]
+        heapify(queue)
+        while queue:
+            rank, new, at, a, b = heappop(queue)
+            next_to = after[at]
+            if ids[at] != a or next_to == len(ids) or ids[next_to] != b:
+                continue  # one of the two has been merged since
+            last = (a, b, rank)
+            ids[at], ids[next_to], after[at] = new, -1, after[next_to]
+            if after[at] < len(ids):
+                before[after[at]] = at
+            for i, j in ((before[at], at), (at, after[at])):
+                if i >= 0 and j < len(ids) and (pair := (ids[i], ids[j])) in self.merges:
+                    heappush(queue, (*self.merges[pair], i, *pair))
+        return [i for i in ids if i >= 0], last
 
     def proposed(self, word: str) -> list[int]:
         """Longest usable tokens from left to right."""
@@ -130,7 +151,13 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         normalize = Tokenizer.from_str(own.text).normalizer.normalize_str
-        find = regex.compile(own.split).findall
+        library = Tokenizer.from_str(own.text).pre_tokenizer.pre_tokenize_str
+        split = regex.compile(own.split).findall
+        odd = regex.compile(f"[{regex.escape(own.odd)}]" if own.odd else r"(?!)").search
+
+        def find(text: str) -> list[str]:
+            return [text[a:b] for _, (a, b) in library(text)] if odd(text) else split(text)
+
         special = regex.compile("(" + "|".join(map(regex.escape, own.special)) + ")")
         marks = {mark: np.array([i], "<u4").tobytes() for mark, i in own.special.items()}
         ids: dict[str, bytes] = {}

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authorlens.llm.arrow_text import flat, slices
-from authorlens.llm.passages import id_column
+from authorlens.llm.passages import given_id, id_column
 from authorlens.llm.storage import stored
 from authorlens.operators.joins import split_skew
 from authorlens.sources.tables import table_path
@@ -131,7 +131,7 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray], id_
         + F.when(~tells, 0.0).when(F.col("declared") == names[c], float(np.log(DECLARED_RIGHT))).otherwise(wrong) for c in classes]))
     language = F.array(*map(F.lit, names))[F.array_position("scores", top).cast("int") - 1]
     weight = sum(F.exp(F.col("scores")[c] - top) for c in classes)
-    return fused.select(F.col("doc").alias(id_col), language.alias("language"), (1 / weight).alias("confidence"), "blank").select(
+    return fused.select(given_id("doc").alias(id_col), language.alias("language"), (1 / weight).alias("confidence"), "blank").select(
         id_col, "language", "confidence", (~F.col("blank") & (F.col("language") != UNKNOWN)).alias("kept"))
 
 

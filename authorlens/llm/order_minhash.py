@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from authorlens.llm.passages import FACTOR, id_column, mixed
+from authorlens.llm.passages import FACTOR, given_id, id_column, mixed
 from authorlens.llm.storage import stored
 from authorlens.sources.tables import table_path
 
@@ -126,7 +126,7 @@ def fingerprint_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     the last. Returns one row per row of ``docs``: the id, ``n_chars``,
     ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``, ``near_edited``
     and ``near_next``, the likeness to the edited copy and to the next text. A
-    null text counts as empty, a null id sorts last, an empty table gives an
+    null text counts as empty, a null id sorts last and stays null, an empty table gives an
     empty result. Other columns are ignored.
     """
     texts = docs.select(id_column(id_col).alias("doc"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
@@ -136,7 +136,7 @@ def fingerprint_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     order = Window.orderBy("doc", "last")
     around = F.first("first").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     joints = joints.select("doc", "last", F.coalesce(F.lead("first").over(order), around).alias("following"))
-    return compared.filter("last is null").drop("first", "last").union(joints.mapInArrow(_joints, SCHEMA)).withColumnRenamed("doc", id_col)
+    return compared.filter("last is null").drop("first", "last").union(joints.mapInArrow(_joints, SCHEMA)).withColumn("doc", given_id("doc")).withColumnRenamed("doc", id_col)
 
 
 def run_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

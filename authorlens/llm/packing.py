@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
+from tokenizers import Tokenizer
 
 from authorlens.llm.storage import stored
 from authorlens.llm.vocabulary import byte_alphabet, tokenizer_file
@@ -34,10 +35,9 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 def encoding(vocabulary: str) -> tiktoken.Encoding:
-    """A fast encoder for a byte-level vocabulary file; special tokens in a text count as such."""
+    """A fast encoder for the content of a byte-level vocabulary file; special tokens in a text count as such."""
     alphabet = byte_alphabet()
-    with open(vocabulary, encoding="utf-8") as file:
-        spec = json.load(file)
+    spec = json.loads(vocabulary)
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(alphabet[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
     return tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
@@ -121,12 +121,22 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
     null ids stay null; an empty table gives an empty result. Other columns
     are ignored.
     """
+    with open(vocabulary, encoding="utf-8") as file:
+        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen, part = encoding(vocabulary), Counter(), TaskContext.get().partitionId()
+        encoder, seen, part = encoding(shared.value), Counter(), TaskContext.get().partitionId()
+
+        def tokens(text: str) -> list[int]:
+            try:
+                return encoder.encode(text, allowed_special="all")
+            except ValueError:  # its splitter gives up on about a million blanks in a row
+                return Tokenizer.from_str(shared.value).encode(text, add_special_tokens=False).ids
+
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text")):
-                ids = np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*tokens(text.as_py() or ""), end_id], "<u4")
                 at, end = 0, (len(ids) - 1) % capacity + 1
                 for piece in range(-(-len(ids) // capacity)):
                     rows.append((doc, piece, at, end - at, zlib.crc32(ids[at:end].tobytes()), part, seen[end - at]))

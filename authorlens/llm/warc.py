@@ -21,7 +21,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authorlens.llm.passages import id_column
+from authorlens.llm.passages import given_id, id_column
 from authorlens.llm.storage import stored
 from authorlens.operators.joins import split_skew
 from authorlens.sources.sinks import ensure_checkpoint_dir
@@ -150,7 +150,8 @@ def read_archives(files: DataFrame, folder: str, with_data: bool = True) -> Data
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
-    return files.repartition(max(1, files.count())).mapInArrow(read, CHUNK_SCHEMA)
+    chunks = files.repartition(max(1, files.count())).mapInArrow(read, CHUNK_SCHEMA)
+    return chunks.withColumns({c: given_id(c) for c in ("record_id", "refers_to")})
 
 
 def run_page_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,10 +31,20 @@ def test_words_match_the_library(path):
     assert 0 < failed < len(words)
 
 
+def test_every_character_is_split_as_the_library_does(spark, path):
+    library = Tokenizer.from_file(path)
+    every = [chr(c) for c in range(1, 0x32000) if not 0xD800 <= c < 0xE000]
+    texts = [" ".join(f"a{c}{c}" for c in every[at:at + 500]) for at in range(0, len(every), 500)]
+    rows = encode_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        assert np.frombuffer(r.ids, "<u4").tolist() == library.encode(texts[r.doc_id], add_special_tokens=False).ids, hex(ord(every[500 * r.doc_id]))
+
+
 def test_texts_match_the_library(spark, small_dir, path):
     library = Tokenizer.from_file(path)
     odd = [None, "", " ", "İSTANBUL ǅ é ΑΣ don't WE'LL x'S", "a<|endoftext|>b<|startoftext|><|x|>", "\x1c\x85​　 12３ 東京 🙂🙂 \x00",
-           "<|", "y" * 5000, "...!!??" * 50]
+           "<|", "y" * 5000, "ab" * 50_000 + "q", "...!!??" * 50]
     docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet")).select("doc_id", "text", "lang")
     docs = docs.union(spark.createDataFrame([(10**6 + i, t, "") for i, t in enumerate(odd)], docs.schema))
     texts = {r.doc_id: r.text or "" for r in docs.collect()}

@@ -42,4 +42,6 @@ def test_rows_match_their_definition(spark):
         assert got[i].near_edited == likeness(slots(text), slots(edited)) and got[i].near_next == likeness(slots(text), slots(following))
         assert got[i].fingerprint == slots(text).astype(">u2").tobytes().hex()
     assert fingerprint_texts(docs.limit(0)).count() == 0
+    odd = spark.createDataFrame([(None, "last"), (1, "first"), (1, "first")], "doc_id long, text string")
+    assert sorted((str(r.doc_id), r.n_chars) for r in fingerprint_texts(odd).collect()) == [("1", 5), ("1", 5), ("None", 4)]
     assert len(fingerprint_texts(docs.limit(1)).collect()) == 1

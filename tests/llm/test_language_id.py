@@ -27,7 +27,7 @@ def test_page_evidence_decides_short_texts_and_odd_rows(spark):
     docs = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, declared string, host string, scores string")
     got = identify_languages(docs, model, declared=F.col("declared"), host=F.col("host"), suffix=F.regexp_extract("host", r"\w+$", 0)).collect()
     found = {r.doc_id: (r.language, r.kept) for r in got}
-    assert len(got) == len(rows)
+    assert len(got) == len(rows) and [r.language for r in got if r.doc_id is None] == ["de"]
     assert found[1] == ("de", True) and found[2] == ("en", True) and found[5] == ("en", True)
     assert not found[3][1] and not found[4][1] and found[6] == ("und", False)
 

@@ -51,7 +51,7 @@ def test_plan_covers_millions_of_pieces_at_once():
 
 def test_pieces_and_sequences(spark):
     rng = random.Random(2)
-    texts = [None, "", "é <|endoftext|> don't", "word " * 5000, "word " * 1023] + [
+    texts = [None, "", "é <|endoftext|> don't", "word " * 5000, "word " * 1023, " " * 2_000_000 + "end"] + [
         " ".join(str(rng.randrange(999)) for _ in range(rng.randrange(1, 700))) for _ in range(200)]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, length int").repartition(7)
     path = tokenizer_file("byte_bpe_50k.json")

@@ -33,6 +33,15 @@ def test_payloads_come_back_whole(spark, monkeypatch):
         assert all(len(c.data) <= 1000 for c in chunks)
 
 
+def test_null_and_repeated_ids(spark):
+    folder = tempfile.mkdtemp(prefix="authorlens-warc-")
+    twin = "y" * 200
+    pages = spark.createDataFrame([(None, "u", twin), (3, "u", twin), (3, "u", twin), (None, "u", "z")], "page_id long, url string, html string")
+    rows = warc.read_archives(warc.write_archives(pages, folder), folder).filter("last").collect()
+    assert sorted((str(r.record_id), r.payload_bytes, r.refers_to) for r in rows if r.record_type == "response") == [("3", 200, None), ("3", 200, None), ("None", 1, None)]
+    assert [(r.record_id, r.refers_to) for r in rows if r.record_type == "revisit"] == [(None, 3)]
+
+
 def test_empty_table(spark):
     folder = tempfile.mkdtemp(prefix="authorlens-warc-")
     files = warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), folder)
