@@ -2,7 +2,9 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before
 kept. All but the last return the columns of ``documents``, so any stage can
-be run again from the table that its predecessor left.
+be run again from the table that its predecessor left. Ids may be null or
+repeat, a null text counts as empty, other columns pass through, and an empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -20,11 +22,17 @@ from authorlens.llm.vocabulary import tokenizer_file
 from authorlens.sources.tables import table_path
 
 
-ROW = "row_key"
+ROW = "_pipeline_row"
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key for each row, as ids may be null or repeat. It is written once, so that all reads agree."""
+    """``docs`` with a key for each row in the column ``ROW``, which stages keep for themselves.
+
+    Ids that are unique and not null are keys. Otherwise the rows are numbered
+    and written once, so that all reads agree.
+    """
+    if docs.groupBy("doc_id").agg(F.count("*").alias("n")).filter("doc_id is null or n > 1").isEmpty():
+        return docs.withColumn(ROW, F.col("doc_id"))
     return stored(docs.withColumn(ROW, F.monotonically_increasing_id()))
 
 
