@@ -19,6 +19,7 @@ from authorlens.operators import language_reports as lr
 from authorlens.operators import segment_runs as sr
 from authorlens.operators import segments as sg
 from authorlens.operators.features import author_features
+from authorlens.operators.repositories import segment_repositories, tool_stacks
 from authorlens.operators.similar import similar_authors
 from authorlens.session import configure
 from authorlens.sources import sinks
@@ -295,6 +296,16 @@ def run_segment_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return sr.segment_training_rows(read_labelled_runs(spark, data_dir), read_feature_rows(spark, data_dir))
 
 
+def run_segment_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four segments of repositories by size, activity and language mix."""
+    return segment_repositories(*_tables(spark, data_dir))
+
+
+def run_tool_stacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of languages and tools that repositories often use together."""
+    return tool_stacks(_tables(spark, data_dir)[1])
+
+
 def run_similar_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten authors most alike to each author."""
     configure(spark)

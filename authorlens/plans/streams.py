@@ -8,6 +8,7 @@ from authorlens.session import configure
 from authorlens.sources import sinks
 from authorlens.sources.tables import read_commits, read_languages, table_path
 from authorlens.streaming import commits as st
+from authorlens.streaming.spells import AuthorSpells
 
 
 def _source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +53,11 @@ def run_incremental_author_features(spark: SparkSession, data_dir: str, out_dir:
     table = f"{out}/author_features"
     sinks.replace_table(job.features(read_languages(spark, data_dir)), table)
     return sinks.read_current(spark, table)
+
+
+def run_stream_author_spells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the commit table through the watch for silent and returning authors; return all spells."""
+    configure(spark)
+    job = AuthorSpells(spark, out_dir or sinks.new_run_dir(spark, "stream_author_spells"))
+    job.run(_source(spark, data_dir))
+    return job.result()
