@@ -18,6 +18,7 @@ from authorlens.operators import feature_table as ft
 from authorlens.operators import language_reports as lr
 from authorlens.operators import segment_runs as sr
 from authorlens.operators import segments as sg
+from authorlens.operators.activity_breaks import repo_activity_breaks
 from authorlens.operators.features import author_features
 from authorlens.operators.repositories import segment_repositories, tool_stacks
 from authorlens.operators.similar import similar_authors
@@ -306,6 +307,11 @@ def run_tool_stacks(spark: SparkSession, data_dir: str) -> DataFrame:
     return tool_stacks(_tables(spark, data_dir)[1])
 
 
+def run_repo_activity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a repository's number of active authors changed for good."""
+    return repo_activity_breaks(_tables(spark, data_dir)[0])
+
+
 def run_similar_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten authors most alike to each author."""
     configure(spark)
