@@ -45,17 +45,15 @@ def _watcher(gap: int) -> StatefulProcessor:
     class Watcher(StatefulProcessor):
         def init(self, handle) -> None:
             self.handle = handle
-            self.months = handle.getMapState("months", "month int", "commits bigint")
+            self.months = handle.getValueState("months", "months array<int>, commits array<bigint>")
 
         def handleInputRows(self, key, rows, timerValues):
-            before = {month: commits for (month,), (commits,) in self.months.iterator()}
+            before = dict(zip(*self.months.get())) if self.months.exists() else {}
             now = dict(before)
             for part in rows:
-                for month, commits in part.groupby("month")["Commit"].sum().items():
-                    now[int(month)] = now.get(int(month), 0) + int(commits)
-            for month in now:
-                if now[month] != before.get(month):
-                    self.months.updateValue((month,), (now[month],))
+                for month, commits in zip(part["month"].tolist(), part["Commit"].tolist()):
+                    now[month] = now.get(month, 0) + commits
+            self.months.update((list(now), list(now.values())))
             spells: list = []
             for month in sorted(now):
                 if spells and month - spells[-1][3] <= gap:
@@ -65,7 +63,7 @@ def _watcher(gap: int) -> StatefulProcessor:
                     spells.append([key[0], "spell", month, month, 1, now[month], silent])
             last = max(now)
             if last != max(before, default=None):
-                for timer in list(self.handle.listTimers()):
+                for timer in list(self.handle.listTimers()) if before else ():
                     self.handle.deleteTimer(timer[0] if isinstance(timer, tuple) else timer)
                 self.handle.registerTimer(due(last))
                 if before and last - max(before) > gap:
@@ -74,7 +72,7 @@ def _watcher(gap: int) -> StatefulProcessor:
             yield out.astype({"silent_months": "Int32"})
 
         def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-            last = max(month for (month,), _ in self.months.iterator())
+            last = max(self.months.get()[0])
             out = pd.DataFrame([[key[0], "fell silent", None, last, None, None, None]], columns=columns)
             yield out.astype({c: "Int64" for c in columns[2:]})
 
