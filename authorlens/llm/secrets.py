@@ -27,7 +27,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 # "pass" also ends ordinary words (compass, bypass), which name no credential; "dbpass" does.
 # A wider credential context than ASSIGN: more names, any visible characters in the value, and blanks if it is quoted.
-CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)|(?<!com)(?<!by)(?<!tres)(?<!sur)(?<!over)(?<!under)pass|pwd|secret|token|api[_-]?key|credentials?|private[_-]?key)["']?\s*+(?:[:=]{1,2}|=>)\s*+(?:"([^"\r\n]{6,})"|'([^'\r\n]{6,})'|([^\s"',;<>]{6,}))""", re.ASCII | re.IGNORECASE)
+# Quotes may be escaped, as in JSON within a string; a quote that isn't closed on its line counts as none.
+CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)|(?<!com)(?<!by)(?<!tres)(?<!sur)(?<!over)(?<!under)pass|pwd|secret|token|api[_-]?key|credentials?|private[_-]?key)\\?["']?\s*+(?:[:=]{1,2}|=>)\s*+(?:\\?"([^"\r\n]{6,}?)\\?"|\\?'([^'\r\n]{6,}?)\\?'|\\?["']?([^\s"',;<>]{6,}))""", re.ASCII | re.IGNORECASE)
 CONTEXT_HINTS = ("pass", "pwd", "secret", "token", "key", "credential")
 
 # Words common in passwords, most frequent first.
