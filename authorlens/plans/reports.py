@@ -20,6 +20,9 @@ from authorlens.operators import segment_runs as sr
 from authorlens.operators import segments as sg
 from authorlens.operators.activity_breaks import repo_activity_breaks
 from authorlens.operators.features import author_features
+from authorlens.operators.graphs import commit_graph_standing
+from authorlens.operators.identities import author_identities
+from authorlens.operators.recommend import recommendation_hits, recommended_repositories
 from authorlens.operators.repositories import segment_repositories, tool_stacks
 from authorlens.operators.similar import similar_authors
 from authorlens.session import configure
@@ -322,3 +325,25 @@ def run_candidate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each labelled author mostly commits, and how recently."""
     commits, _ = _tables(spark, data_dir)
     return sr.candidate_profiles(read_labelled(spark, data_dir), commits)
+
+
+def run_author_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person behind every spelling of an author's name, typing errors included."""
+    return author_identities(_tables(spark, data_dir)[0])
+
+
+def run_commit_graph_standing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standing of authors and repositories in the graph of who commits where."""
+    return commit_graph_standing(_tables(spark, data_dir)[0])
+
+
+def run_recommended_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten new repositories for every author.
+
+    Also writes the table ``recommendation_hits``: how many recommendations made
+    from earlier rows came true in the last six months, beside those of the most
+    popular repositories.
+    """
+    commits, _ = _tables(spark, data_dir)
+    sinks.replace_table(recommendation_hits(commits), f"{sinks.new_run_dir(spark, 'recommended_repositories')}/recommendation_hits")
+    return recommended_repositories(commits)
