@@ -44,8 +44,8 @@ chocolate cheese pepper ginger apple banana cherry peanut butter sugar honey bab
 boy man woman mother father sister brother friend family heart forever never please""".split()
 RANK = {word: rank for rank, word in enumerate(WORDS, 1)}
 LONGEST_WORD = 40
-COMMON_WORDS = 100_000  # ranked words of a corpus: a bounded table that every task gets
 LEAST_TEXTS = 5         # texts that hold a common word
+LEAST_SHARE = 1 / 50_000  # and their share of all texts, so that common words stay about as many in any corpus
 WORD = re.compile(r"[^\W\d_]{3,}")
 KEYBOARD = ("`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./")
 PLACE = {key: (row, column) for row, keys in enumerate(KEYBOARD) for column, key in enumerate(keys)}
@@ -75,10 +75,11 @@ def guess_bits(value: str, ranks: dict[str, int] = RANK) -> float:
         if at and not _near(low[at - 1], low[at]):
             walk = at
         best[end] = min(best[end], best[at] + _brute_bits(value[at]))
-        if end - same >= 3:
-            best[end] = min(best[end], best[same] + 1 + _brute_bits(value[at]) + log2(end - same))
-        if end - walk >= 4:
-            best[end] = min(best[end], best[walk] + 1 + log2(len(PLACE)) + 1.5 * (end - walk))
+        # a word may take the first letters of a repeat or a walk; beyond its length a later start can't be cheaper
+        for begin in range(same, min(end - 3, same + LONGEST_WORD) + 1):
+            best[end] = min(best[end], best[begin] + 1 + _brute_bits(value[at]) + log2(end - begin))
+        for begin in range(walk, min(end - 4, walk + LONGEST_WORD) + 1):
+            best[end] = min(best[end], best[begin] + 1 + log2(len(PLACE)) + 1.5 * (end - begin))
         for begin in range(max(0, end - LONGEST_WORD), end - 2):
             rank = ranks.get(low[begin:end]) or ranks.get(plain[begin:end])
             if rank:
@@ -92,7 +93,7 @@ def guess_bits(value: str, ranks: dict[str, int] = RANK) -> float:
 
 
 def common_words(texts: DataFrame) -> dict[str, int]:
-    """Ranks of the words that most of ``texts`` (text) hold, and of those common in passwords.
+    """Ranks of the words that at least ``LEAST_SHARE`` of ``texts`` (text) hold, and of those common in passwords.
 
     Words in credentials don't count, so that no secret makes itself guessable.
     """
@@ -111,8 +112,9 @@ def common_words(texts: DataFrame) -> dict[str, int]:
         yield batch_of()
 
     words = texts.select("text").mapInArrow(count, "word string, n long").filter(F.length("word") <= LONGEST_WORD)
-    top = words.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_TEXTS).orderBy(F.desc("n"), "word").limit(COMMON_WORDS)
-    ranks = {row.word: rank for rank, row in enumerate(top.collect(), 1)}
+    least = max(LEAST_TEXTS, LEAST_SHARE * texts.count())
+    common = words.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).collect()
+    ranks = {row.word: rank for rank, row in enumerate(sorted(common, key=lambda row: (-row.n, row.word)), 1)}
     return ranks | {word: min(rank, ranks.get(word, rank)) for word, rank in RANK.items()}
 
 

@@ -17,9 +17,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authorlens.llm.components import connected
 from authorlens.llm.passages import sharded
 from authorlens.llm.storage import stored
+from authorlens.operators.graphs import connected
 from authorlens.operators.joins import split_skew
 from authorlens.sources.tables import table_path
 
@@ -115,7 +115,7 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     blocks = [F.shiftrightunsigned(F.shiftleft("print", 64 - high), 64 - high + low) * (bits + 1) + i for i, (low, high) in enumerate(zip(cuts, cuts[1:]))]
     pairs = (nodes.select("print", F.explode(F.array(*blocks)).alias("route"))
              .repartition("route").sortWithinPartitions("route").mapInArrow(sharded(_links(bits), 1 << 21), "a long, b long"))
-    groups = nodes.join(connected(pairs).withColumnRenamed("a", "print"), "print", "left").withColumn("low", F.coalesce("low", "print"))
+    groups = nodes.join(connected(pairs, stored).withColumnRenamed("a", "print"), "print", "left").withColumn("low", F.coalesce("low", "print"))
     groups = split_skew(groups, groups.groupBy("low").agg(F.min("doc").alias("component_id")), "low").select("print", "component_id")
     return split_skew(marked, groups, "print", "inner").select(
         F.col("doc").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
