@@ -9,7 +9,8 @@ are merged step by step.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -24,6 +25,8 @@ from authorlens.sources.tables import table_path
 
 CACHED_WORDS = 300_000
 NEVER = np.iinfo(np.int64).max
+NO_MERGE = (NEVER, -1)
+SHORT = 40  # symbols of a word up to which looking through all pairs beats a heap
 
 
 class WordVocabulary:
@@ -50,6 +53,10 @@ class WordVocabulary:
                 if last:
                     self.left[i], self.right[i], self.made[i] = last
         self.longest = max(map(len, self.usable))
+        self.reach: dict[str, int] = {}     # length of the longest token inside words, by its first three characters
+        for token in self.usable:
+            if not (self.suffix and token.endswith(self.suffix)):
+                self.reach[token[:3]] = max(self.reach.get(token[:3], 1), len(token))
         self.odd = self._odd_letters()
         self.size = size
         keys = np.array([a * size + b for a, b in self.merges])
@@ -66,12 +73,42 @@ class WordVocabulary:
         odd = (edges[0] != edges[1])[:-1].reshape(-1, 4).any(axis=1)
         return "".join(chars[i] for i in np.flatnonzero(odd))
 
+    def splitter(self) -> Callable[[str], list[str]]:
+        """A function that normalizes a text and splits it into words as the library does.
+
+        Blanks only separate words, so an ASCII text needs no more than lower case.
+        """
+        split, odd = regex.compile(self.split).findall, frozenset(self.odd)
+        plain = re.compile(self.split.replace(r"\p{L}", "a-zA-Z").replace(r"\p{N}", "0-9"), re.ASCII).findall
+        library = Tokenizer.from_str(self.text)
+        normalize, pieces = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
+
+        def words(text: str) -> list[str]:
+            if text.isascii():
+                return plain(text.lower())
+            text = normalize(text)
+            return split(text) if odd.isdisjoint(text) else [text[a:b] for _, (a, b) in pieces(text)]
+
+        return words
+
     def merged(self, word: str, ends: bool = True) -> tuple[list[int], tuple[int, int, int] | None]:
         """Exact encoding of a word by merging the first-ranked pair again and again, and the last merge."""
         symbols = [*word[:-1], word[-1] + self.suffix * ends]
         if any(s not in self.ids for s in symbols):
             return [], None
         ids, last = [self.ids[s] for s in symbols], None
+        if len(ids) <= SHORT:
+            found = [self.merges.get(pair, NO_MERGE) for pair in zip(ids, ids[1:])]
+            while found and (best := min(found)) is not NO_MERGE:
+                at = found.index(best)
+                last = (ids[at], ids[at + 1], best[0])
+                ids[at:at + 2] = [best[1]]
+                del found[at]
+                if at:
+                    found[at - 1] = self.merges.get((ids[at - 1], ids[at]), NO_MERGE)
+                if at < len(found):
+                    found[at] = self.merges.get((ids[at], ids[at + 1]), NO_MERGE)
+            return ids, last
         before, after = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
         queue = [(*self.merges[pair], at, *pair) for at, pair in enumerate(zip(ids, ids[1:])) if pair in self.merges]
         heapify(queue)
@@ -95,9 +132,10 @@ class WordVocabulary:
         while at < end:
             token = self.usable.get(word[at:] + self.suffix) if end - at <= self.longest else None
             stop = end
-            while token is None:
-                stop = min(stop - 1, at + self.longest)
-                token = self.usable.get(word[at:stop]) if stop > at else self.ids[word[at]]
+            if token is None:
+                stop = min(end - 1, at + self.reach.get(word[at:at + 3], 2))
+                while (token := self.usable.get(word[at:stop])) is None:
+                    stop -= 1
             out.append(token)
             at = stop
         return out
@@ -150,14 +188,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        normalize = Tokenizer.from_str(own.text).normalizer.normalize_str
-        library = Tokenizer.from_str(own.text).pre_tokenizer.pre_tokenize_str
-        split = regex.compile(own.split).findall
-        odd = regex.compile(f"[{regex.escape(own.odd)}]" if own.odd else r"(?!)").search
-
-        def find(text: str) -> list[str]:
-            return [text[a:b] for _, (a, b) in library(text)] if odd(text) else split(text)
-
+        find = own.splitter()
         special = regex.compile("(" + "|".join(map(regex.escape, own.special)) + ")")
         marks = {mark: np.array([i], "<u4").tobytes() for mark, i in own.special.items()}
         ids: dict[str, bytes] = {}
@@ -166,12 +197,12 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
             for at in range(0, len(batch), 500):
                 texts = [(t or "") for t in batch.column("text").slice(at, 500).to_pylist()]
                 parts = [special.split(t) if "<|" in t else [t] for t in texts]
-                words = [[w for p in part for w in ([p] if p in marks else find(normalize(p)))] for part in parts]
+                words = [[w for p in part for w in ([p] if p in marks else find(p))] for part in parts]
                 if len(ids) > CACHED_WORDS:
                     ids, names = {}, {}
                 ids.update(marks)
                 names.update({m: m for m in marks})
-                new = list({w for ws in words for w in ws if w not in ids})
+                new = list(set().union(*words).difference(ids))
                 for word, tokens in zip(new, own.encode_words(["".join(map(own.bytes.__getitem__, w.encode())) for w in new])):
                     ids[word] = np.array(tokens, "<u4").tobytes()
                     names[word] = " ".join(map(own.names.__getitem__, tokens))

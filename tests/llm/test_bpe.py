@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -31,6 +32,17 @@ def test_words_match_the_library(path):
     assert 0 < failed < len(words)
 
 
+def test_splitting_is_no_slower_than_the_library(path):
+    text = "die größe der straße, 東京 и так далее " * 5000
+    library, own = Tokenizer.from_file(path).pre_tokenizer.pre_tokenize_str, WordVocabulary(path).splitter()
+    own(text[:100])
+    start = time.process_time()
+    expected = [text[a:b] for _, (a, b) in library(text)]
+    middle = time.process_time()
+    assert own(text) == expected
+    assert time.process_time() - middle < middle - start
+
+
 def test_every_character_is_split_as_the_library_does(spark, path):
     library = Tokenizer.from_file(path)
     every = [chr(c) for c in range(1, 0x32000) if not 0xD800 <= c < 0xE000]
@@ -44,7 +56,7 @@ def test_every_character_is_split_as_the_library_does(spark, path):
 def test_texts_match_the_library(spark, small_dir, path):
     library = Tokenizer.from_file(path)
     odd = [None, "", " ", "İSTANBUL ǅ é ΑΣ don't WE'LL x'S", "a<|endoftext|>b<|startoftext|><|x|>", "\x1c\x85​　 12３ 東京 🙂🙂 \x00",
-           "<|", "y" * 5000, "ab" * 50_000 + "q", "...!!??" * 50]
+           "<|", "y" * 5000, "ab" * 50_000 + "q", "...!!??" * 50, *(f"Ab{chr(c)}cd {chr(c)}{chr(c)}9" for c in range(1, 128))]
     docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet")).select("doc_id", "text", "lang")
     docs = docs.union(spark.createDataFrame([(10**6 + i, t, "") for i, t in enumerate(odd)], docs.schema))
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
