@@ -10,8 +10,8 @@ files per micro-batch). Exactly-once comes from two parts:
   output folder, are ever replaced.
 
 Each micro-batch is reduced to *additive partial sums* before it is written:
-per (author, repository) for the features, per (month, category, author) for
-the monthly figures. Distinct counts are recomputed from the partials at read
+per (author, repository) for the features, per (month, category) and per
+(month, author) for the monthly figures. Distinct counts are recomputed from the partials at read
 time, so no streaming state store is needed and the partials never hold more
 than one row per key per batch. The author features keep their sums in buckets
 of authors instead, and each batch rewrites only the buckets that it touches.
@@ -26,20 +26,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authorlens.defaults import FEATURE_TABLE_COLUMNS
-from authorlens.functions.categories import category_column
+from authorlens.functions.categories import category_bit, category_column, mask_categories
 from authorlens.operators.features import (
     CATEGORY_CASE_SQL,
     commits_per_author_repo,
     features_from_parts,
     language_rows_per_repo,
 )
+from authorlens.operators.joins import split_skew
 from authorlens.sources import sinks
 from authorlens.sources.tables import COMMITS_SCHEMA
 from authorlens.sources.versions import BUCKET, Change, Database, bucket_of
 
 BUCKETS = 64
 PARTS_SCHEMA = "author string, repo string, s bigint"
-MONTHLY_PARTS_SCHEMA = "committed_month timestamp, category string, Author string, c bigint"
+MONTHLY_COMMITS_SCHEMA = "committed_month timestamp, category string, c bigint"
+MONTHLY_AUTHORS_SCHEMA = "committed_month timestamp, Author string, mask int"
 
 
 def commit_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -150,26 +152,35 @@ def features_schema() -> str:
 
 # --- monthly commits per language category ---------------------------------
 
-def monthly_partials(batch: DataFrame, languages: DataFrame) -> DataFrame:
-    """Commits per (month, category, author) of one batch; pairs counted per language row."""
+def monthly_partials(batch: DataFrame, languages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of one batch: commits per month and category, and the categories of each month and author as a bit mask.
+
+    Every pair of a commit row and a language row counts. Commits add up per
+    month and repository, so no author's name goes with them.
+    """
     rows = batch.filter(F.col("committed_month").isNotNull() & F.col("Author").isNotNull()
                         & F.col("repo").isNotNull())
-    sums = rows.groupBy("committed_month", "Author", "repo").agg(
-        F.sum(F.coalesce(F.col("Commit"), F.lit(0))).alias("s"))
     per_cat = (languages.filter(F.col("repo_name").isNotNull())
-               .select("repo_name", category_column("Language").alias("category"))
+               .select(F.col("repo_name").alias("repo"), category_column("Language").alias("category"))
                .filter(F.col("category").isNotNull())
-               .groupBy("repo_name", "category").agg(F.count(F.lit(1)).alias("n")))
-    paired = sums.join(per_cat, sums["repo"] == per_cat["repo_name"])
-    return paired.groupBy("committed_month", "category", "Author").agg(
+               .groupBy("repo", "category").agg(F.count(F.lit(1)).alias("n")))
+    sums = rows.groupBy("committed_month", "repo").agg(F.sum(F.coalesce(F.col("Commit"), F.lit(0))).alias("s"))
+    commits = sums.join(per_cat, "repo").groupBy("committed_month", "category").agg(
         F.sum(F.col("s") * F.col("n")).cast("bigint").alias("c"))
+    masks = per_cat.groupBy("repo").agg(F.bit_or(category_bit("category")).alias("mask"))
+    present = rows.groupBy("committed_month", "Author", "repo").agg(F.lit(1).alias("_one"))
+    authors = split_skew(present, masks, "repo").groupBy("committed_month", "Author").agg(F.bit_or("mask").alias("mask"))
+    return commits, authors
 
 
-def monthly_from_partials(parts: DataFrame) -> DataFrame:
-    per_author = parts.groupBy("committed_month", "category", "Author").agg(F.sum("c").alias("c"))
-    return per_author.groupBy("committed_month", "category").agg(
-        F.sum("c").cast("bigint").alias("commits"),
-        F.count(F.lit(1)).cast("bigint").alias("authors"))
+def monthly_from_partials(commits: DataFrame, authors: DataFrame) -> DataFrame:
+    """Commits and distinct authors per month and category from the partials of any number of batches."""
+    per_author = authors.groupBy("committed_month", "Author").agg(F.bit_or("mask").alias("mask"))
+    active = (per_author.groupBy("committed_month", "mask").agg(F.count(F.lit(1)).alias("n"))
+              .select("committed_month", F.explode(mask_categories("mask")).alias("category"), "n")
+              .groupBy("committed_month", "category").agg(F.sum("n").cast("bigint").alias("authors")))
+    sums = commits.groupBy("committed_month", "category").agg(F.sum("c").cast("bigint").alias("commits"))
+    return sums.join(active, ["committed_month", "category"]).select("committed_month", "category", "commits", "authors")
 
 
 # Final state of the monthly stream: commits and active authors per month and category.
@@ -189,12 +200,14 @@ class MonthlyLanguageStream:
     def __init__(self, spark: SparkSession, languages: DataFrame, out_dir: str):
         self.spark = spark
         self.languages = languages
-        self.parts_dir = f"{out_dir}/parts"
-        self.checkpoint = f"{out_dir}/_checkpoint"
+        self.commits_dir = f"{out_dir}/commits"
+        self.authors_dir = f"{out_dir}/authors"
+        # not _checkpoint: a stream that kept its sums per author and category starts anew
+        self.checkpoint = f"{out_dir}/_checkpoint_masks"
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        monthly_partials(batch, self.languages).write.mode("overwrite") \
-            .parquet(_batch_dir(self.parts_dir, batch_id))
+        for parts, folder in zip(monthly_partials(batch, self.languages), (self.commits_dir, self.authors_dir)):
+            parts.write.mode("overwrite").parquet(_batch_dir(folder, batch_id))
 
     def run(self, source: DataFrame):
         query = (source.writeStream.foreachBatch(self.process_batch)
@@ -204,7 +217,8 @@ class MonthlyLanguageStream:
         return query
 
     def result(self) -> DataFrame:
-        return monthly_from_partials(read_parts(self.spark, self.parts_dir, MONTHLY_PARTS_SCHEMA))
+        return monthly_from_partials(read_parts(self.spark, self.commits_dir, MONTHLY_COMMITS_SCHEMA),
+                                     read_parts(self.spark, self.authors_dir, MONTHLY_AUTHORS_SCHEMA))
 
 
 # --- watermarked monthly totals --------------------------------------------

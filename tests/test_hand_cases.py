@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from authorlens.operators import features as feat
 from authorlens.operators import segments as sg
 from authorlens.operators.feature_table import dropped_outliers
 from authorlens.sources.tables import COMMITS_SCHEMA, LABELLED_SCHEMA, LANGUAGES_SCHEMA
+from authorlens.streaming.commits import monthly_from_partials, monthly_partials
 
 # Made-up repositories, languages and authors.
 LANGUAGES = [
@@ -133,3 +136,13 @@ def test_cluster_means_round_half_even(spark):
     df = spark.createDataFrame([("a", 1, 0), ("b", 1, 0), ("c", 1, 0), ("d", 1, 1)], "author string, cluster int, v long")
     out = sg.cluster_feature_profiles(df, features=["v"]).collect()
     assert out[0]["v"] == 0.2 and out[0]["authors"] == 4
+
+
+def test_monthly_partials_hold_an_author_once_a_month(spark):
+    month = dt.datetime(2024, 5, 1)
+    commits = spark.createDataFrame([(c, a, r, month, None) for c, a, r in COMMITS], COMMITS_SCHEMA)
+    sums, authors = monthly_partials(commits, spark.createDataFrame(LANGUAGES, LANGUAGES_SCHEMA))
+    assert sorted(r["Author"] for r in authors.collect()) == ["ann", "bob", "fay"]
+    twice = monthly_from_partials(sums.union(sums), authors.union(authors))
+    assert {r["category"]: (r["commits"], r["authors"]) for r in twice.collect()} == {
+        "python": (6, 2), "shell": (6, 2), "javascript": (4, 1), "other": (8, 1), "go": (10, 1)}
