@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from authorlens.defaults import CATEGORY_COLUMNS, LISTED_LANGUAGES
-from authorlens.functions.categories import category_column, language_category
+from authorlens.functions.categories import category_bit, category_column, language_category, mask_categories
 from authorlens.operators.features import AUTHOR_FEATURES_SQL, CATEGORY_CASE_SQL
 from authorlens.operators.joins import split_skew
 
@@ -30,22 +30,28 @@ def categorised_languages(languages: DataFrame) -> DataFrame:
 
 
 def language_footprint(commits: DataFrame, languages: DataFrame) -> DataFrame:
-    """Per category: repositories, bytes, commits over commit/language pairs, authors."""
+    """Per category: repositories, bytes, commits over commit/language pairs, authors.
+
+    Commits add up per repository. An author's categories are one bit mask, and
+    authors are counted per distinct mask, so there is one row per author and
+    not one for each of their categories.
+    """
     lang = categorised_languages(languages).filter(F.col("category").isNotNull())
     per_repo_cat = lang.groupBy("category", "repo_name").agg(
         F.count(F.lit(1)).alias("n"), F.sum("Bytes").alias("bytes"))
     sizes = per_repo_cat.groupBy("category").agg(
         F.count("repo_name").cast("bigint").alias("repos"),
         F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"))
+    known = per_repo_cat.filter(F.col("repo_name").isNotNull())
     # Rows without an author still add their commits; they add no author.
-    parts = (commits.filter(F.col("repo").isNotNull()).groupBy("Author", "repo")
-             .agg(F.sum(F.coalesce(F.col("Commit"), F.lit(0))).alias("s")))
-    paired = parts.join(per_repo_cat.filter(F.col("repo_name").isNotNull()),
-                        parts["repo"] == per_repo_cat["repo_name"])
-    per_author = paired.groupBy("category", "Author").agg(F.sum(F.col("s") * F.col("n")).alias("c"))
-    usage = per_author.groupBy("category").agg(
-        F.sum("c").cast("bigint").alias("commits"),
-        F.count("Author").cast("bigint").alias("authors"))
+    sums = commits.filter(F.col("repo").isNotNull()).groupBy(F.col("repo").alias("repo_name")).agg(F.sum(F.coalesce(F.col("Commit"), F.lit(0))).alias("s"))
+    paired = known.join(sums, "repo_name").groupBy("category").agg(F.sum(F.col("s") * F.col("n")).cast("bigint").alias("commits"))
+    masks = known.groupBy(F.col("repo_name").alias("repo")).agg(F.bit_or(category_bit("category")).alias("mask"))
+    rows = commits.filter(F.col("Author").isNotNull() & F.col("repo").isNotNull()).groupBy("Author", "repo").agg(F.lit(1).alias("_one"))
+    per_author = split_skew(rows, masks, "repo").groupBy("Author").agg(F.bit_or("mask").alias("mask"))
+    authors = (per_author.groupBy("mask").agg(F.count(F.lit(1)).alias("n"))
+               .select(F.explode(mask_categories("mask")).alias("category"), "n").groupBy("category").agg(F.sum("n").cast("bigint").alias("authors")))
+    usage = paired.join(authors, "category", "left")
     return (sizes.join(usage, "category", "left")
             .select("category", "repos", "bytes",
                     F.coalesce(F.col("commits"), F.lit(0)).cast("bigint").alias("commits"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from authorlens.functions.segments import placeholder_salary, round_half_even, s
 from authorlens.operators import features as feat
 from authorlens.operators import segments as sg
 from authorlens.operators.feature_table import dropped_outliers
+from authorlens.operators.language_reports import language_footprint
 from authorlens.sources.tables import COMMITS_SCHEMA, LABELLED_SCHEMA, LANGUAGES_SCHEMA
 from authorlens.streaming.commits import monthly_from_partials, monthly_partials
 
@@ -138,6 +140,17 @@ def test_cluster_means_round_half_even(spark):
     assert out[0]["v"] == 0.2 and out[0]["authors"] == 4
 
 
+def test_footprint_counts_authors_once_for_all_their_categories(spark):
+    commits, languages = _frames(spark)
+    footprint = language_footprint(commits, languages)
+    got = {r["category"]: (r["commits"], r["authors"]) for r in footprint.collect()}
+    assert got["python"] == (9, 2)  # ann, fay without a number, and 6 commits of nobody
+    assert got["other"] == (4, 1) and got["ruby"] == (0, 0)
+    keys = re.findall(r"Aggregate \[(.*?)\], \[", footprint._jdf.queryExecution().optimizedPlan().toString())
+    assert any("Author" in k for k in keys)
+    assert not any("Author" in k and "category" in k for k in keys)
+
+
 def test_monthly_partials_hold_an_author_once_a_month(spark):
     month = dt.datetime(2024, 5, 1)
     commits = spark.createDataFrame([(c, a, r, month, None) for c, a, r in COMMITS], COMMITS_SCHEMA)
