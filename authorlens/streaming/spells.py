@@ -1,27 +1,22 @@
 """Watch the commit stream for authors who fall silent or come back.
 
-Each author's active months are kept as keyed state. A spell is a series of
-active months with no more than ``gap`` months from one to the next. A timer
-stands ``gap`` months after the last active one; when the load time of the
-stream passes it, the author has fallen silent. New commits put the timer off,
-and commits after a longer silence are a return. Late rows may extend or join
-spells.
+Each author's active months are kept in buckets of authors, and a micro-batch
+rewrites only the buckets that it touches. A spell is a series of active months
+with no more than ``gap`` months from one to the next. An author has fallen
+silent when the load time of the stream is more than ``gap`` months past their
+last active one; commits after a longer silence are a return. Late rows may
+extend or join spells.
 """
 
 from __future__ import annotations
 
-import calendar
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor
 
 from authorlens.sources.versions import BUCKET, Database, bucket_of
 
 GAP = 6
 BUCKETS = 64
-OUTPUT = "author string, event string, first_month int, last_month int, active_months bigint, commits bigint, silent_months int"
 
 
 def _month(timestamp) -> F.Column:
@@ -33,99 +28,74 @@ def _instant(month: str) -> F.Column:
     return F.make_timestamp(F.floor(F.col(month) / 12).cast("int"), F.col(month) % 12 + 1, F.lit(1), F.lit(0), F.lit(0), F.lit(0))
 
 
-def _watcher(gap: int) -> StatefulProcessor:
-    """Defined here so that it is shipped with the job and workers need no copy of this package."""
-    columns = [field.split()[0] for field in OUTPUT.split(", ")]
-
-    def due(month: int) -> int:
-        """Milliseconds of the instant at which an author last active in ``month`` has been silent for too long."""
-        month += gap + 1
-        return calendar.timegm((month // 12, month % 12 + 1, 1, 0, 0, 0)) * 1000
-
-    class Watcher(StatefulProcessor):
-        def init(self, handle) -> None:
-            self.handle = handle
-            self.months = handle.getValueState("months", "months array<int>, commits array<bigint>")
-
-        def handleInputRows(self, key, rows, timerValues):
-            before = dict(zip(*self.months.get())) if self.months.exists() else {}
-            now = dict(before)
-            for part in rows:
-                for month, commits in zip(part["month"].tolist(), part["Commit"].tolist()):
-                    now[month] = now.get(month, 0) + commits
-            self.months.update((list(now), list(now.values())))
-            spells: list = []
-            for month in sorted(now):
-                if spells and month - spells[-1][3] <= gap:
-                    spells[-1][3:6] = month, spells[-1][4] + 1, spells[-1][5] + now[month]
-                else:
-                    silent = month - spells[-1][3] - 1 if spells else None
-                    spells.append([key[0], "spell", month, month, 1, now[month], silent])
-            last = max(now)
-            if last != max(before, default=None):
-                for timer in list(self.handle.listTimers()) if before else ():
-                    self.handle.deleteTimer(timer[0] if isinstance(timer, tuple) else timer)
-                self.handle.registerTimer(due(last))
-                if before and last - max(before) > gap:
-                    spells.append([key[0], "returned", *spells[-1][2:]])
-            out = pd.DataFrame(spells, columns=columns)
-            yield out.astype({"silent_months": "Int32"})
-
-        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-            last = max(self.months.get()[0])
-            out = pd.DataFrame([[key[0], "fell silent", None, last, None, None, None]], columns=columns)
-            yield out.astype({c: "Int64" for c in columns[2:]})
-
-        def close(self) -> None:
-            pass
-
-    return Watcher()
+def spells_of(months: DataFrame, gap: int) -> DataFrame:
+    """Spells from one row per author and active month; ``is_last`` marks each author's last one."""
+    by_month = Window.partitionBy("author").orderBy("month")
+    silent = F.col("month") - F.lag("month").over(by_month) - 1
+    steps = months.select("author", "month", "commits", silent.alias("silent"), F.lead("month").over(by_month).isNull().alias("is_last"))
+    starts = F.col("silent").isNull() | (F.col("silent") >= gap)
+    numbered = steps.withColumn("starts", starts).withColumn("spell", F.sum(F.col("starts").cast("int")).over(by_month))
+    return numbered.groupBy("author", "spell").agg(
+        F.min("month").alias("first_month"), F.max("month").alias("last_month"), F.count("*").alias("active_months"),
+        F.sum("commits").alias("commits"), F.max(F.when(F.col("starts"), F.col("silent"))).alias("silent_months"),
+        F.max("is_last").alias("is_last")).drop("spell")
 
 
 class AuthorSpells:
     """The spells of every author, and a table of those who fell silent or returned while the stream ran.
 
-    Each micro-batch publishes both tables as one version with the batch's
-    number, so a replayed batch is skipped.
+    Each micro-batch publishes the tables ``months``, ``spells`` and ``alerts``
+    as one version with the batch's number, so a replayed batch is skipped.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, gap: int = GAP, buckets: int = BUCKETS):
         self.spark = spark
         self.database = Database(spark, out_dir)
-        self.checkpoint = f"{out_dir}/_checkpoint"
+        self.checkpoint = f"{out_dir}/_checkpoint_months"
         self.gap = gap
         self.buckets = buckets
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         change = self.database.change()
-        if change.base.info.get("batch", -1) >= batch_id:
+        known = "months" in change.base.tables
+        info = change.base.info if known else {}
+        if info.get("batch", -1) >= batch_id:
             return
-        batch = batch.persist()
-        new = batch.filter("event = 'spell'").drop("event")
-        touched = {r[0] for r in new.select(bucket_of("author", self.buckets)).distinct().collect()}
-        if "spells" in change.base.tables:
-            kept = change.current("spells", touched).join(new.select("author").distinct(), "author", "left_anti")
-            new = new.unionByName(kept)
-        change.replace_buckets("spells", new.withColumn(BUCKET, bucket_of("author", self.buckets)), touched)
-        change.append("alerts", batch.filter("event <> 'spell'").select("author", "event", _instant("last_month").alias("last_month")))
-        change.commit(info={"batch": batch_id})
-        batch.unpersist()
+        bucket = bucket_of("author", self.buckets)
+        counted = batch.filter("Author is not null and committed_month is not null and Commit > 0")
+        new = (counted.groupBy(F.col("Author").alias("author"), _month("committed_month").alias("month"))
+               .agg(F.sum("Commit").alias("commits"), F.max(_month("loaded_at")).alias("loaded")).persist())
+        found = new.agg(F.collect_set(bucket), F.max("loaded")).first()
+        touched, before = set(found[0]), info.get("loaded", 0)
+        loaded = max(before, found[1] or 0)
+
+        months = new.drop("loaded")
+        if known:
+            months = change.current("months", touched).unionByName(months).groupBy("author", "month").agg(F.sum("commits").alias("commits"))
+        months = change.replace_buckets("months", months.withColumn(BUCKET, bucket), touched)
+        spells = change.replace_buckets("spells", spells_of(months, self.gap).withColumn(BUCKET, bucket), touched)
+        new.unpersist()
+
+        last = spells.filter("is_last").select("author", "last_month")
+        others = last.limit(0)
+        earlier = last.limit(0)
+        if known:
+            earlier = change.current("spells", touched).filter("is_last").select("author", "last_month")
+            others = change.current("spells", set(range(self.buckets)) - touched).filter("is_last").select("author", "last_month")
+        was = F.col("was")
+        both = last.join(earlier.withColumnRenamed("last_month", "was"), "author", "left").unionByName(others.withColumn("was", F.col("last_month")))
+        returned = F.col("last_month") - was > self.gap
+        silent = F.col("last_month") + self.gap < loaded
+        reported = F.coalesce((was == F.col("last_month")) & (was + self.gap < before), F.lit(False))
+        events = F.array_compact(F.array(F.when(returned, "returned"), F.when(silent & ~reported, "fell silent")))
+        change.append("alerts", both.select("author", F.explode(events).alias("event"), _instant("last_month").alias("last_month")))
+        change.commit(info={"batch": batch_id, "loaded": loaded})
 
     def run(self, commits: DataFrame):
         """Consume everything available, then stop; restartable from the checkpoint."""
-        provider = "spark.sql.streaming.stateStore.providerClass"
-        before = self.spark.conf.get(provider)
-        self.spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-        try:
-            counted = commits.filter("Author is not null and committed_month is not null and Commit > 0")
-            rows = counted.select(F.col("Author").alias("author"), _month("committed_month").alias("month"), "Commit", "loaded_at").withWatermark("loaded_at", "0 seconds")
-            watched = rows.groupBy("author").transformWithStateInPandas(
-                statefulProcessor=_watcher(self.gap), outputStructType=OUTPUT, outputMode="Update", timeMode="EventTime")
-            query = (watched.writeStream.outputMode("update").foreachBatch(self.process_batch)
-                     .option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start())
-            query.awaitTermination()
-        finally:
-            self.spark.conf.set(provider, before)
+        query = (commits.writeStream.foreachBatch(self.process_batch)
+                 .option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start())
+        query.awaitTermination()
         return query
 
     def result(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
@@ -43,3 +44,15 @@ def test_silence_and_return_are_reported(spark, scratch_dir):
     assert events == {("ana", "fell silent"), ("ana", "returned")}
     spells = {(r.author, r.first_month.month, r.silent_months) for r in job.result().withColumn("first_month", F.col("first_month")).collect()}
     assert spells == {("ana", 1, None), ("ana", 1, 11), ("bo", 1, None)}
+
+
+def test_authors_are_not_handled_one_by_one(spark, scratch_dir):
+    month = dt.datetime(2024, 5, 1)
+    rows = spark.range(200_000).select(F.lit(1).cast("long").alias("Commit"), F.concat(F.lit("a"), "id").alias("Author"), F.lit("o/r").alias("repo"),
+                                       F.lit(month).alias("committed_month"), F.lit(month).alias("loaded_at"))
+    rows.write.parquet(f"{scratch_dir}/in")
+    job = AuthorSpells(spark, f"{scratch_dir}/out", buckets=4)
+    start = time.monotonic()
+    job.run(commit_stream(spark, f"{scratch_dir}/in"))
+    assert time.monotonic() - start < 30
+    assert job.result().count() == 200_000
