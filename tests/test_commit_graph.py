@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from authorlens.operators import recommend
 from authorlens.operators.graphs import commit_graph_standing
 from authorlens.operators.recommend import best_new_repositories, recommendation_hits, recommended_repositories
 from authorlens.sources.tables import read_commits
@@ -58,3 +59,17 @@ def test_recommendations_are_new_and_come_true(spark, sf_dir):
     hits = {r.method: r.hits for r in recommendation_hits(commits).collect()}
     assert hits["taste"] > 1.1 * hits["popularity"] > 0
     assert recommended_repositories(commits.limit(0)).count() == 0
+
+
+def test_each_sweep_of_the_factorization_frees_its_disk_space(spark, monkeypatch):
+    every = []
+
+    class Watched(recommend.ALS):
+        def fit(self, rows):
+            every.append(self.getCheckpointInterval())
+            return super().fit(rows)
+
+    monkeypatch.setattr(recommend, "ALS", Watched)
+    worked = spark.createDataFrame([(f"a{i}", f"r{i * k % 7}") for i in range(9) for k in (1, 2)], "author_name string, repo_name string").distinct()
+    assert recommend.Recommender(worked, factors=2).by_taste(3).count() == 27 and every == [1]
+    assert spark.sparkContext.getCheckpointDir()
