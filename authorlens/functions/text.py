@@ -49,10 +49,10 @@ def _normal_form_udf():
 
 
 def author_normal_form(c: Column) -> Column:
-    """Normal form of an author name; callers apply it to distinct names only.
+    """Normal form of an author name.
 
     Spark has no built-in Unicode normalization, so this is an Arrow-batched
-    pandas UDF. Jobs run it on the distinct names, which are far fewer than
-    the commit rows, and join the result back.
+    pandas UDF. It can run on every commit row: that costs less than a shuffle
+    by name to run it once for each.
     """
     return _normal_form_udf()(c)

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from authorlens.defaults import FEATURE_TABLE_COLUMNS
 from authorlens.functions.text import author_normal_form
-from authorlens.operators.joins import split_skew
-from authorlens.operators.features import commits_per_author_repo, features_from_parts, language_rows_per_repo
+from authorlens.operators.features import commit_counts, features_from_parts, language_rows_per_repo
 
 
 def name_forms(names: DataFrame, col: str = "author") -> DataFrame:
@@ -32,13 +31,8 @@ def author_name_variants(commits: DataFrame) -> DataFrame:
 def author_features_normalized(commits: DataFrame, languages: DataFrame) -> DataFrame:
     """Author features grouped by the normal form of the author name.
 
-    Commits are first summed per raw (author, repository); the normal form
-    is computed once per distinct raw name and joined back; the sums are
-    then re-aggregated per (normal form, repository) and fed to the usual
-    feature aggregation.
+    The normal form takes the name's place as the rows are read, so they needn't
+    be sorted by raw names first to look it up.
     """
-    parts = commits_per_author_repo(commits)
-    forms = name_forms(parts, "author")
-    merged = (split_skew(parts, forms, "author").filter(F.col("normal_form") != "")
-              .groupBy(F.col("normal_form").alias("author"), "repo").agg(F.sum("s").alias("s")))
+    merged = commit_counts(commits).withColumn("author", author_normal_form(F.col("author"))).filter(F.col("author") != "")
     return features_from_parts(merged, language_rows_per_repo(languages)).select(*FEATURE_TABLE_COLUMNS)
