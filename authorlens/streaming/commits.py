@@ -29,7 +29,7 @@ from authorlens.defaults import FEATURE_TABLE_COLUMNS
 from authorlens.functions.categories import category_bit, category_column, mask_categories
 from authorlens.operators.features import (
     CATEGORY_CASE_SQL,
-    commits_per_author_repo,
+    commit_counts,
     features_from_parts,
     language_rows_per_repo,
 )
@@ -72,10 +72,9 @@ def read_parts(spark: SparkSession, parts_dir: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(parts_dir)
 
 
-def features_from_partials(parts: DataFrame, languages: DataFrame) -> DataFrame:
-    """Author features from (author, repo, s) partial sums over any number of batches."""
-    merged = parts.groupBy("author", "repo").agg(F.sum("s").alias("s"))
-    return features_from_parts(merged, language_rows_per_repo(languages)).select(*FEATURE_TABLE_COLUMNS)
+def features_from_sums(sums: DataFrame, languages: DataFrame) -> DataFrame:
+    """Author features from the one sum ``s`` of each author and repository."""
+    return features_from_parts(sums, language_rows_per_repo(languages), summed=True).select(*FEATURE_TABLE_COLUMNS)
 
 
 class CommitSums:
@@ -95,13 +94,13 @@ class CommitSums:
     def fold(self, change: Change, commits: DataFrame) -> tuple[DataFrame, set[int]]:
         """Put the new sums into ``change``; all sums of the touched buckets, and their numbers."""
         bucket = bucket_of("author", self.buckets)
-        new = commits_per_author_repo(commits).persist()
-        touched = {r[0] for r in new.select(bucket).distinct().collect()}
-        old = change.current("sums", touched) if "sums" in change.base.tables else new.limit(0)
-        merged = old.unionByName(new).groupBy("author", "repo").agg(F.sum("s").cast("bigint").alias("s"))
-        sums = change.replace_buckets("sums", merged.withColumn(BUCKET, bucket), touched)
-        new.unpersist()
-        return sums, touched
+        rows = commit_counts(commits)
+        touched = {r[0] for r in rows.select(bucket).distinct().collect()}
+        if "sums" in change.base.tables:
+            rows = change.current("sums", touched).unionByName(rows)
+        # rows go to their buckets once and add up there
+        merged = rows.withColumn(BUCKET, bucket).repartition(BUCKET).groupBy(BUCKET, "author", "repo").agg(F.sum("s").cast("bigint").alias("s"))
+        return change.replace_buckets("sums", merged, touched, together=True), touched
 
     def sums(self) -> DataFrame:
         if "sums" not in self.database.newest().tables:
@@ -128,7 +127,7 @@ class AuthorFeatureStream(CommitSums):
         if change.base.info.get("batch", -1) >= batch_id:
             return
         sums, touched = self.fold(change, batch)
-        features = features_from_partials(sums, self.languages).withColumn(BUCKET, bucket_of("author", self.buckets))
+        features = features_from_sums(sums, self.languages).withColumn(BUCKET, bucket_of("author", self.buckets))
         change.replace_buckets("author_features", features, touched)
         change.commit(info={"batch": batch_id})
 
@@ -295,4 +294,4 @@ class IncrementalAuthorFeatures(CommitSums):
         return new_mark
 
     def features(self, languages: DataFrame) -> DataFrame:
-        return features_from_partials(self.sums(), languages)
+        return features_from_sums(self.sums(), languages)
