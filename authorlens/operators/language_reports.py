@@ -225,12 +225,15 @@ def language_switches(commits: DataFrame, languages: DataFrame) -> DataFrame:
     primary = repo_primary_language(languages).filter(F.col("primary_category").isNotNull()).select(
         F.col("repo_name").alias("repo"), F.col("primary_category").alias("category"))
     rows = commits.filter(F.col("Author").isNotNull() & F.col("committed_month").isNotNull() & F.col("repo").isNotNull())
-    sums = rows.groupBy("Author", "repo", F.year("committed_month").alias("year")).agg(F.sum(F.coalesce("Commit", F.lit(0))).alias("n"))
-    per_year = split_skew(sums, primary, "repo").groupBy("Author", "year", "category").agg(F.sum("n").alias("n")).filter("n > 0")
+    rows = rows.select("Author", "repo", F.year("committed_month").alias("year"), F.coalesce("Commit", F.lit(0)).alias("n"))
+    # the rows of an author meet once, and all steps up to the moves stay there
+    placed = split_skew(rows, primary, "repo").select("Author", "year", "category", "n").repartition("Author")
+    per_year = placed.groupBy("Author", "year", "category").agg(F.sum("n").alias("n")).filter("n > 0")
     main = per_year.groupBy("Author", "year").agg(F.min(F.struct((-F.col("n")).alias("n"), "category")).alias("best")).select(
         "Author", "year", F.col("best.category").alias("to_category"))
-    before = main.select("Author", (F.col("year") + 1).alias("year"), F.col("to_category").alias("from_category"))
-    moves = main.join(before, ["Author", "year"]).groupBy("year", "from_category", "to_category").agg(F.count("*").alias("authors"))
+    last = F.lag(F.struct("year", "to_category")).over(Window.partitionBy("Author").orderBy("year"))
+    moved = main.withColumn("last", last).filter("last.year = year - 1").withColumn("from_category", F.col("last.to_category"))
+    moves = moved.groupBy("year", "from_category", "to_category").agg(F.count("*").alias("authors"))
     everyone = F.sum("authors").over(Window.partitionBy("year", "from_category"))
     return moves.select("year", "from_category", "to_category", "authors", (F.col("authors") / everyone).alias("share"))
 
