@@ -194,3 +194,14 @@ def test_saved_model_assigns_like_the_fit(spark, sf_dir, scratch_dir):
     a = {r["author"]: (r["cluster"], round(r["distance"], 9)) for r in refit.collect()}
     b = {r["author"]: (r["cluster"], round(r["distance"], 9)) for r in loaded.collect()}
     assert a == b
+
+
+def test_small_fits_use_few_tasks(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "600")
+        assert [cl.layout_size(spark, n) for n in (0, 90_000, 5_500_000, 10 ** 9)] == [16, 16, 42, 600]
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        assert cl.layout_size(spark, 90_000) == 8
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
