@@ -56,3 +56,8 @@ def test_as_of_cutoff_reaches_the_scan(spark, small_dir):
 def test_leaderboard_limits_each_segment_before_the_shuffle(spark, small_dir):
     plan = _plan(rj.run_author_leaderboard(spark, small_dir))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.mark.parametrize("job, most", [(fj.run_author_features, 2), (fj.run_author_features_normalized, 2), (rj.run_language_switches, 5)])
+def test_commit_rows_are_not_shuffled_more_than_needed(spark, small_dir, job, most):
+    assert _plan(job(spark, small_dir)).count("Exchange hashpartitioning") <= most
