@@ -1,29 +1,5 @@
 """Intermediate tables in the folder that the whole cluster shares."""
 
-from __future__ import annotations
+from authorlens.sources.sinks import SHUFFLE_CLEANUP, stored
 
-import uuid
-
-from pyspark.sql import DataFrame
-
-from authorlens.sources.sinks import ensure_checkpoint_dir
-
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a table under the session's checkpoint folder and read it back.
-
-    Later steps then start from the files: nothing is computed twice, and a
-    lost executor costs only its own tasks. The shuffle files of the write are
-    of no more use, so Spark is told to delete them when it ends.
-    """
-    spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark)}/tables/{uuid.uuid4().hex}"
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        df.select("*").write.parquet(path)  # a new frame, as one keeps the settings that it was made under
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["SHUFFLE_CLEANUP", "stored"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from authorlens.operators import recommend
+from authorlens.operators import graphs, recommend
 from authorlens.operators.graphs import commit_graph_standing
 from authorlens.operators.recommend import best_new_repositories, recommendation_hits, recommended_repositories
 from authorlens.sources.tables import read_commits
@@ -34,6 +34,15 @@ def test_scores_solve_their_equations(spark, small_dir):
     assert commit_graph_standing(commits.limit(0)).count() == 0
 
 
+def test_links_stay_in_place_while_scores_move(spark, monkeypatch):
+    plans, store = [], graphs.stored
+    monkeypatch.setattr(graphs, "stored", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or store(df))
+    rows = spark.range(60).selectExpr("id % 5 + 1 Commit", "concat('a', id % 20) Author", "concat('r', id % 7) repo")
+    assert commit_graph_standing(rows).count() == 27
+    joins = [join.split("InMemoryTableScan")[0] for plan in plans for join in plan.split("ShuffledHashJoin")[1:]]
+    assert len(joins) > 4 and not any("Exchange" in above for above in joins)
+
+
 @pytest.mark.parametrize("block", [7, 1000])
 def test_search_finds_the_best_repositories(spark, block):
     draw = np.random.default_rng(3)
