@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 from authorlens.functions.text import normal_form_py
-from authorlens.operators.identities import author_identities
+from authorlens.operators.identities import author_identities, with_near_ones
 from authorlens.sources.tables import COMMITS_SCHEMA
 
 
@@ -68,3 +68,10 @@ def test_people_equal_those_of_all_pairs(spark):
     got = author_identities(spark.createDataFrame(rows, COMMITS_SCHEMA)).collect()
     assert len(got) == len(want) and {tuple(r) for r in got} == want
     assert author_identities(spark.createDataFrame([], COMMITS_SCHEMA)).count() == 0
+
+
+def test_names_far_from_all_others_are_left_out_early(spark):
+    """Names are made up for the test."""
+    names = ["mira solvane", "mira solvine", "mira sovlane", "ira solvane", "tarn okelu", "tarn okelu 12", "tarn okelu 1", "borin astel"]
+    near = with_near_ones(spark.createDataFrame([(n,) for n in names], "normal_form string"))
+    assert {r[0] for r in near.collect()} == set(names[:4])
