@@ -8,7 +8,6 @@ repositories need a larger change.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,36 +19,53 @@ LEAST_MONTHS = 6
 CHARGE = 3.0
 
 
-def _finder(least: int, charge: float):
+def _finder(least: int, charge: float, together: int = 500):
     """Defined here so that it is shipped with the job and workers need no copy of this package."""
-    def cuts(series: np.ndarray) -> list[int]:
-        """Where the best stretches begin; the fewest cuts, then the earliest, if several are best."""
-        n = len(series)
-        if n < 2 * least:
-            return []
-        each = charge * (np.diff(series) ** 2).mean() / 2 * math.log(n)
-        sums, squares = (np.concatenate([[0.0], np.cumsum(x)]) for x in (series, series ** 2))
-        total, chosen = np.full(n + 1, np.inf), [()] * (n + 1)
-        total[0] = -each  # the first stretch needs no cut
-        for end in range(least, n + 1):
-            begin = np.arange(0, end - least + 1)
-            spread = squares[end] - squares[begin] - (sums[end] - sums[begin]) ** 2 / (end - begin)
-            cost = total[begin] + np.maximum(spread, 0) + each
-            total[end] = cost.min()
-            near = np.flatnonzero(cost <= total[end] + 1e-9 * (1 + squares[end]))
-            chosen[end] = min((chosen[i] + (i,) * (i > 0) for i in near.tolist()), key=lambda c: (len(c), c))
-        return list(chosen[n])
+    def cuts(series: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Where the best stretches of each row's first ``n`` months begin, as true values; the fewest cuts, then the earliest, if several are best.
+
+        All rows take each step together.
+        """
+        rows, longest = series.shape
+        within = np.arange(1, longest) < n[:, None]
+        each = charge * (np.diff(series) ** 2).sum(axis=1, where=within) / np.maximum(n - 1, 1) / 2 * np.log(n)
+        sums, squares = (np.pad(np.cumsum(x, axis=1), ((0, 0), (1, 0))) for x in (series, series ** 2))
+        total, number = np.full((rows, longest + 1), np.inf), np.zeros((rows, longest + 1), "int64")
+        total[:, 0], number[:, 0] = -each, -1  # the first stretch needs no cut
+        # cuts as bits, earlier months in higher places: of equally many cuts, the earliest are the largest number
+        chosen = np.zeros((longest // 64 + 1, rows, longest + 1), "uint64")
+        bits = np.zeros((len(chosen), longest + 1), "uint64")
+        at = np.arange(1, longest + 1)
+        bits[at // 64, at] = np.uint64(1) << (63 - at % 64).astype("uint64")
+        for end in range(least, longest + 1):
+            to = end - least + 1
+            spread = squares[:, end, None] - squares[:, :to] - (sums[:, end, None] - sums[:, :to]) ** 2 / (end - np.arange(to))
+            cost = total[:, :to] + np.maximum(spread, 0) + each[:, None]
+            total[:, end] = cost.min(axis=1)
+            near = cost <= (total[:, end] + 1e-9 * (1 + squares[:, end]))[:, None]
+            fewest = np.where(near, number[:, :to], longest)
+            number[:, end] = fewest.min(axis=1) + 1
+            near &= fewest < number[:, end, None]
+            for word, bit in zip(chosen, bits):
+                value = np.where(near, word[:, :to] | bit[:to], 0)
+                word[:, end] = value.max(axis=1)
+                near &= value == word[:, end, None]
+        return (chosen[:, np.arange(rows), n][:, :, None] & bits[:, None, :] > 0).any(axis=0)
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
+        for batch in batches:
             out = []
-            for repo, months, authors, end in zip(rows["repo"], rows["months"], rows["authors"], rows["latest"]):
-                first = min(months)
-                series = np.zeros(end - first + 1)
-                series[np.asarray(months) - first] = authors
-                edges = [0, *cuts(series), len(series)]
-                means = [series[a:b].mean() for a, b in zip(edges, edges[1:])]
-                out += [(repo, first + at, *pair) for at, pair in zip(edges[1:-1], zip(means, means[1:]))]
+            for rows in (batch[i:i + together] for i in range(0, len(batch), together)):
+                first = np.array([min(months) for months in rows["months"]])
+                n = rows["latest"].to_numpy() - first + 1
+                series = np.zeros((len(rows), n.max()))
+                row = np.repeat(np.arange(len(rows)), rows["months"].map(len))
+                series[row, np.concatenate(rows["months"].tolist()) - first[row]] = np.concatenate(rows["authors"].tolist())
+                found = cuts(series, n)
+                for i in np.flatnonzero(found.any(axis=1)):
+                    edges = [0, *np.flatnonzero(found[i]).tolist(), n[i]]
+                    means = [series[i, a:b].mean() for a, b in zip(edges, edges[1:])]
+                    out += [(rows["repo"].iloc[i], first[i] + at, *pair) for at, pair in zip(edges[1:-1], zip(means, means[1:]))]
             yield pd.DataFrame(out, columns=["repo", "nr", "authors_before", "authors_after"])
     return work
 

@@ -5,9 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import time
 from itertools import combinations
 
-from authorlens.operators.activity_breaks import repo_activity_breaks
+import numpy as np
+import pandas as pd
+
+from authorlens.operators.activity_breaks import _finder, repo_activity_breaks
 from authorlens.sources.tables import COMMITS_SCHEMA, read_commits
 
 
@@ -48,3 +52,14 @@ def test_whole_table(spark, small_dir):
     assert repo_activity_breaks(read_commits(spark, small_dir).limit(0)).count() == 0
     rows = repo_activity_breaks(read_commits(spark, small_dir)).collect()
     assert rows and len({(r.repo, r.month) for r in rows}) == len(rows)
+
+
+def test_many_long_series_take_little_time():
+    """20,000 series of 107 months: about 7 s if rows go together, 40 s one by one."""
+    active = [np.arange(k % 90, 107) for k in range(20_000)]
+    rows = pd.DataFrame({"repo": [f"r{k}" for k in range(len(active))], "months": active, "latest": 106,
+                         "authors": [np.where(m < 100 - k % 8, 2, 9) + m % 2 for k, m in enumerate(active)]})
+    begun = time.process_time()
+    found = pd.concat(_finder(6, 3.0)(iter([rows])))
+    assert time.process_time() - begun < 20
+    assert {(r.repo, r.nr) for r in found.itertuples()} >= {(f"r{k}", 100 - k % 8) for k in range(50)}
