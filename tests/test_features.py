@@ -67,3 +67,20 @@ def test_ensure_table_creates_once(spark, scratch_dir):
     assert sinks.ensure_table(spark, path, FEATURES_SCHEMA) is True
     assert sinks.ensure_table(spark, path, FEATURES_SCHEMA) is False
     assert spark.read.parquet(path).count() == 0
+
+
+@pytest.mark.parametrize("summed", [False, True])
+def test_repositories_with_very_many_language_rows(spark, summed):
+    """Numbers above 255 don't fit in the byte that a commit row carries."""
+    languages = spark.range(1300).selectExpr("if(id < 1000, 'o/big', 'o/next') repo_name", "if(id % 4 = 0, null, if(id % 4 = 1, 'Go', 'Rust')) Language")
+    parts = spark.createDataFrame([("a", "o/big", 3), ("a", "o/next", 1), ("b", "o/big", 2)], "author string, repo string, s bigint")
+    got = {r.author: r for r in feat.features_from_parts(parts, feat.language_rows_per_repo(languages), summed=summed).collect()}
+    assert [(r.repo_count, r.commits, r.languages, r.go, r.other) for r in (got["a"], got["b"])] == [(2, 3300, 2, 825, 1650), (1, 2000, 2, 500, 1000)]
+
+
+def test_commit_rows_carry_little_to_their_authors(spark):
+    """The sort by author and repository holds the names and a few numbers, not a list with one for each category."""
+    commits = spark.createDataFrame([(1, "a", "o/r")], "Commit bigint, Author string, repo string")
+    languages = spark.createDataFrame([("o/r", "Go")], "repo_name string, Language string")
+    plan = feat.author_features(commits, languages)._jdf.queryExecution().optimizedPlan().toString()
+    assert all(name in plan for name in feat.PACKED) and "array(cast(n_" not in plan
