@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from authorlens.operators import features as feat
 from authorlens.plans import features as jobs
+from authorlens.session import INITIAL_PARTITIONS, configure
 from table_checks import assert_matches_sql
 
 
@@ -84,3 +86,21 @@ def test_commit_rows_carry_little_to_their_authors(spark):
     languages = spark.createDataFrame([("o/r", "Go")], "repo_name string, Language string")
     plan = feat.author_features(commits, languages)._jdf.queryExecution().optimizedPlan().toString()
     assert all(name in plan for name in feat.PACKED) and "array(cast(n_" not in plan
+
+
+def test_tasks_of_a_large_shuffle_stay_small(spark):
+    """A session with few partitions still splits much data into many tasks."""
+    before = spark.conf.get(INITIAL_PARTITIONS, None)
+    try:
+        spark.conf.unset(INITIAL_PARTITIONS)
+        configure(spark)
+        # min partition 1 MB: 40 MB of random numbers make more than the eight tasks of the session
+        rows = spark.range(5_000_000).select(F.xxhash64("id").alias("h")).repartition("h")
+        assert rows.select(F.spark_partition_id()).distinct().count() > 8
+        spark.conf.unset(INITIAL_PARTITIONS)
+        spark.conf.set("spark.sql.shuffle.partitions", "600")
+        configure(spark)
+        assert spark.conf.get(INITIAL_PARTITIONS, None) is None
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset(INITIAL_PARTITIONS) if before is None else spark.conf.set(INITIAL_PARTITIONS, before)
