@@ -88,6 +88,22 @@ def test_commit_rows_carry_little_to_their_authors(spark):
     assert all(name in plan for name in feat.PACKED) and "array(cast(n_" not in plan
 
 
+def test_features_of_several_cutoffs_from_one_build(spark):
+    """Each cutoff gets the features of a build of its own; a repository with rows in several periods counts once."""
+    commits = spark.sql("""
+        SELECT id % 5 AS Commit, if(id % 11 = 0, NULL, concat('a', id % 13)) AS Author, if(id % 17 = 0, NULL, concat('o/r', id % 7)) AS repo,
+               timestamp_seconds(1577836800 + 86400 * (id % 13) * 30 + 86400 * (id % 40)) AS loaded_at FROM range(900)""")
+    languages = spark.createDataFrame([("o/r0", "Go"), ("o/r0", "Go"), ("o/r1", "C"), ("o/r2", None), ("o/r3", "Rust"), (None, "Go")],
+                                      "repo_name string, Language string")
+    cutoffs = ["2019-01-01", "2020-02-05", "2020-08-01", "2022-01-01"]
+    sizes = []
+    for cutoff, features in zip(cutoffs, feat.author_features_at(commits, languages, cutoffs)):
+        rows = sorted(map(tuple, features.collect()))
+        assert rows == sorted(map(tuple, feat.author_features_as_of(commits, languages, cutoff).collect()))
+        sizes.append(len(rows))
+    assert sizes[0] == 0 < sizes[1] < sizes[2] < sizes[3]
+
+
 def test_tasks_of_a_large_shuffle_stay_small(spark):
     """A session with few partitions still splits much data into many tasks."""
     before = spark.conf.get(INITIAL_PARTITIONS, None)
